@@ -433,5 +433,5 @@ def as_struct_type(declared: DataFrame, schema_name: str, timestamp_type: str =
         t = short_type(r["data_type"])
         if t == "timestamp":
             t = timestamp_type
-        fields.append(T.StructField(r["column_name"], T._parse_datatype_string(t), bool(r["nullable"])))
+        fields.append(T.StructField(r["column_name"], T.DataType.fromDDL(t), bool(r["nullable"])))
     return T.StructType(fields)
