@@ -1,6 +1,7 @@
 -- Per contact document: whether the body is one JSON object, and its people count.
 SELECT doc_id,
-  coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS valid,
-  CASE WHEN json_valid(body) AND json_type(body, '$.people') = 'ARRAY'
-       THEN json_array_length(body, '$.people') END::INTEGER AS people_count
+  CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS valid,
+  CASE WHEN json_valid(body) THEN
+    CASE WHEN json_type(body, '$.people') = 'ARRAY' THEN json_array_length(body, '$.people') END
+  END::INTEGER AS people_count
 FROM profile_docs
