@@ -246,20 +246,28 @@ def profile_table_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: exact row_count, HyperLogLog++ estimate of distinct non-NULL values
-    and their ratio. One aggregate over all columns (one scan)."""
+    and their ratio.
+
+    One scan: rows are unpivoted into (column, value-as-text) pairs and aggregated per
+    column, so each task keeps one small sketch per column and the shuffle moves one
+    sketch per column per task.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    aggs += [F.approx_count_distinct(as_text(column(c), types[c]), rsd).alias(f"__d{i}") for i, c in enumerate(df.columns)]
-    totals = df.agg(*aggs)
-    stacked = totals.select(
-        F.col("__n").alias("row_count"),
+    pairs = df.select(
         F.inline(
             F.array(
-                *[F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").alias("d")) for i, c in enumerate(df.columns)]
+                *[
+                    F.struct(F.lit(c).alias("column_name"), as_text(column(c), types[c]).alias("value"))
+                    for c in df.columns
+                ]
             )
-        ),
+        )
+    )
+    sketches = pairs.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.approx_count_distinct("value", rsd).alias("d"),
     )
-    return stacked.select(
+    return sketches.select(
         "column_name",
         "row_count",
         F.col("d").cast("double").alias("approx_distinct"),

@@ -12,5 +12,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as a few large row groups scans in a few tasks, and everything up
+    to the first shuffle would run on those few cores. Such a scan is redistributed
+    round-robin over the default parallelism; a scan that already has enough splits
+    (any large table) is returned unchanged. Filters and column pruning still reach
+    the scan through the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = False) -> DataFrame:
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_small else df
