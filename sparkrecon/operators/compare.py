@@ -95,6 +95,18 @@ def side_counts(aligned: Aligned, names: Iterable[str] | None = None) -> DataFra
     return s.unionByName(t).groupBy(*sel).agg(F.sum(NS).alias(NS), F.sum(NT).alias(NT))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where one aggregate feeds several branches of a plan whose sub-plans
+    Catalyst makes unequal (different pruning and pushed filters per branch), so the
+    exchange could not be reused and the aggregate would be recomputed per branch.
+    The checkpoint also cuts the lineage: a lost executor re-reads it instead of
+    rescanning both inputs.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _key_label(keys: list[str]) -> str:
     return ",".join(keys)
 
@@ -154,6 +166,26 @@ def key_presence(
     return out[0], out[1]
 
 
+def key_summary(
+    source: DataFrame, target: DataFrame, keys: str | Iterable[str], by: str = "name"
+) -> DataFrame:
+    """One row from one key aggregate: row counts of both sides, source and target key
+    surplus, and the number of target key values occurring more than once.
+
+    The count check, both key-presence checks and the target's duplicate-key check of
+    a pair all read this row, so the pair costs one shuffle for all four.
+    """
+    al = align(source, target, split_list(keys), by=by)
+    counts = side_counts(al)
+    return counts.agg(
+        F.coalesce(F.sum(NS), F.lit(0)).alias("source_count"),
+        F.coalesce(F.sum(NT), F.lit(0)).alias("target_count"),
+        F.coalesce(F.sum(F.greatest(F.col(NS) - F.col(NT), F.lit(0))), F.lit(0)).alias("only_in_source"),
+        F.coalesce(F.sum(F.greatest(F.col(NT) - F.col(NS), F.lit(0))), F.lit(0)).alias("only_in_target"),
+        F.count_if(F.col(NT) > 1).alias("duplicate_keys"),
+    )
+
+
 def only_in_source(source, target, keys, labels: Labels = Labels(), by: str = "name") -> CheckResult:
     return key_presence(source, target, keys, labels, by)[0]
 
@@ -216,7 +248,7 @@ def cell_diff(
     al = aligned or align(source, target, by=by)
     counts = side_counts(al)
     failing = _failing_keys(counts, key_names)
-    rows = counts.join(failing, key_names, "left_semi")
+    rows = materialize(counts.join(failing, key_names, "left_semi"))
     others = [c for c in al.names if c not in key_names]
     s_names = {c: f"__s_{i}" for i, c in enumerate(others)}
     t_names = {c: f"__t_{i}" for i, c in enumerate(others)}
@@ -296,7 +328,7 @@ def moved_records(
     """
     k = key.strip().lower()
     al = aligned or align(source, target, by=by)
-    counts = side_counts(al)
+    counts = materialize(side_counts(al).where(F.col(NS) != F.col(NT)))
     others = [c for c in al.names if c != k]
     unmatched_s = counts.where(F.col(NS) > F.col(NT)).select(*[column(c) for c in al.names])
     unmatched_t = counts.where(F.col(NT) > F.col(NS)).select(*[column(c) for c in al.names])

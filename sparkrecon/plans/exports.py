@@ -77,27 +77,45 @@ def export_layer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bronze layer in five formats; confirm each reads back identical.
 
     The bronze layer is written once as Parquet first, and every export is made from
-    that table, so the comparison sees exactly the rows that were exported.
+    that table, so the comparison sees exactly the rows that were exported. The five
+    writes are independent jobs and are submitted together. All five read-backs are
+    then checked against the original in one aggregate: the original and every
+    read-back are tagged and unioned, grouped by row value, and counted per tag, so
+    one shuffle answers all five bag comparisons.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     base = run_dir(spark, "bronze_exports")
     bronze_path = f"{base}/bronze"
     bronze(spark, data_dir).write.mode("overwrite").parquet(bronze_path)
     table = spark.read.parquet(bronze_path)
-    results = []
-    for fmt in EXPORT_FORMATS:
-        path = f"{base}/{fmt}"
-        write_files(table, fmt, path)
-        back = read_files(spark, fmt, path, schema=table.schema, multiline_json=False)
-        diff = bag_difference(table, back)
-        results.append(
-            diff.select(
-                F.lit(fmt).alias("format"),
-                "rows_written",
-                "rows_read",
-                ((F.col("difference") == 0) & (F.col("rows_written") == F.col("rows_read"))).alias("equal"),
-            )
+    with ThreadPoolExecutor(max_workers=len(EXPORT_FORMATS)) as pool:
+        list(pool.map(lambda fmt: write_files(table, fmt, f"{base}/{fmt}"), EXPORT_FORMATS))
+    tag = "__copy"
+    parts = [table.withColumn(tag, F.lit(0))]
+    for i, fmt in enumerate(EXPORT_FORMATS, start=1):
+        back = read_files(spark, fmt, f"{base}/{fmt}", schema=table.schema, multiline_json=False)
+        parts.append(back.select(*table.columns).withColumn(tag, F.lit(i)))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    counts = tagged.groupBy(*table.columns).agg(
+        *[F.count_if(F.col(tag) == i).alias(f"__n{i}") for i in range(len(EXPORT_FORMATS) + 1)]
+    )
+    totals = counts.agg(
+        *[F.coalesce(F.sum(f"__n{i}"), F.lit(0)).alias(f"__rows{i}") for i in range(len(EXPORT_FORMATS) + 1)],
+        *[
+            F.coalesce(F.sum(F.abs(F.col("__n0") - F.col(f"__n{i}"))), F.lit(0)).alias(f"__diff{i}")
+            for i in range(1, len(EXPORT_FORMATS) + 1)
+        ],
+    )
+    rows = [
+        F.struct(
+            F.lit(fmt).alias("format"),
+            F.col("__rows0").alias("rows_written"),
+            F.col(f"__rows{i}").alias("rows_read"),
+            ((F.col(f"__diff{i}") == 0) & (F.col("__rows0") == F.col(f"__rows{i}"))).alias("equal"),
         )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        for i, fmt in enumerate(EXPORT_FORMATS, start=1)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
