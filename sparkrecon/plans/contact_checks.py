@@ -12,6 +12,8 @@ is a real difference.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,23 +178,36 @@ def estimate_row_diff_rate(
 ) -> DataFrame:
     """Estimate the row-difference count from a sample of identifier values.
 
-    An identifier value is in the sample when a seeded hash of it falls below
-    ``fraction`` — the same decision on both sides and for every row of that value,
-    so a sampled identifier is compared whole. NULL identifiers hash as one value.
-    The estimate is the sampled two-sided bag difference divided by ``fraction``.
+    An identifier value is sampled when a seeded hash of it falls below ``fraction`` —
+    the same decision on both sides and for every row of that value, so a sampled
+    identifier is compared whole; NULL identifiers hash as one value. Values holding at
+    least ``1 / fraction`` rows (over both sides) are not left to chance: they are
+    always compared, with weight 1, while sampled values weigh ``1 / fraction``. The
+    estimate stays unbiased, and one heavy value (such as the NULL or blank
+    identifier) can no longer swing it by a large factor. Finding heavy values needs
+    only the identifier column.
     """
     source, target = compared_pair(spark, data_dir)
     al = compare.align(source, target)
-
-    def sampled(df: DataFrame) -> DataFrame:
-        # xxhash64 of (seed, key) mapped to [0, 1); NULL keys share one hash value.
-        h = F.xxhash64(F.lit(seed), F.coalesce(column(KEY), F.lit("\u0000null")))
-        u = (F.pmod(h, F.lit(1 << 30)).cast("double")) / F.lit(float(1 << 30))
-        return df.where(u < F.lit(fraction))
-
-    counts = compare.side_counts(compare.Aligned(sampled(al.source), sampled(al.target), al.names))
-    total = counts.agg(F.sum(F.abs(F.col(compare.NS) - F.col(compare.NT))).alias("_d"))
+    threshold = int(math.ceil(1.0 / fraction))
+    key = column(KEY)
+    # xxhash64 of (seed, key) mapped to [0, 1); NULL keys share one hash value.
+    h = F.xxhash64(F.lit(seed), F.coalesce(key, F.lit("\u0000null")))
+    sampled = (F.pmod(h, F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))) < F.lit(fraction)
+    keys = al.source.select(key).unionByName(al.target.select(key))
+    heavy = keys.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") >= threshold)
+    heavy = heavy.select(key.alias("__heavy_key"), F.lit(True).alias("__heavy"))
+
+    def chosen(df: DataFrame) -> DataFrame:
+        tagged = df.join(heavy, key.eqNullSafe(F.col("__heavy_key")), "left")
+        is_heavy = F.coalesce(F.col("__heavy"), F.lit(False))
+        kept = tagged.where(is_heavy | sampled)
+        return kept.select(*[column(c) for c in al.names], F.when(is_heavy, 1.0).otherwise(1.0 / fraction).alias("__w"))
+
+    names = al.names + ["__w"]
+    counts = compare.side_counts(compare.Aligned(chosen(al.source), chosen(al.target), names))
+    total = counts.agg(F.sum(F.abs(F.col(compare.NS) - F.col(compare.NT)) * F.col("__w")).alias("_d"))
     return total.select(
         F.lit(fraction).cast("double").alias("sample_fraction"),
-        (F.coalesce(F.col("_d"), F.lit(0)).cast("double") / F.lit(fraction)).alias("estimated_failed_count"),
+        F.coalesce(F.col("_d"), F.lit(0.0)).cast("double").alias("estimated_failed_count"),
     )

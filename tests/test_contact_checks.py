@@ -33,3 +33,22 @@ CASES = [
 def test_check_matches_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same_bag(job(spark, data_dir), data_dir, sql_text(sql))
+
+
+@pytest.fixture(scope="module")
+def large_dir():
+    from tests.conftest import data_root
+
+    return str(data_root() / "sf0.1")
+
+
+def test_row_diff_estimate_within_ten_percent(spark, large_dir):
+    from sparkrecon.operators import compare
+
+    source, target = cc.compared_pair(spark, large_dir)
+    exact = compare.row_diff(source, target).summary.first()["failed_count"]
+    assert exact > 20000
+    for seed in (1, 2, 3):
+        row = cc.estimate_row_diff_rate(spark, large_dir, seed=seed).first()
+        assert row["sample_fraction"] == 0.05
+        assert abs(row["estimated_failed_count"] - exact) <= 0.1 * exact
