@@ -25,6 +25,8 @@ CASES = [
     (cc.check_duplicate_rows, "repeated_feed_rows"),
     (cc.reconcile_counts_by_state, "feed_loaded_counts_by_state"),
     (cc.key_fingerprint_job, "loaded_key_fingerprints"),
+    (cc.check_schema, "feed_loaded_schema_comparison"),
+    (cc.check_schema_against_declared, "loaded_schema_against_declared"),
 ]
 
 
