@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrecon.functions.names import column, fresh_name, resolve, resolve_all, split_list
+from sparkrecon.functions.names import column, fresh_name, resolve_all, split_list
 from sparkrecon.functions.values import (
     LEADING_LETTER,
     as_text,
@@ -218,8 +218,3 @@ def duplicate_rows(target: DataFrame, labels: Labels = Labels()) -> CheckResult:
         failed_count=F.col("_f"),
     )
     return CheckResult(summary, details)
-
-
-def check_column(df: DataFrame, name: str) -> str:
-    """Resolve one column name for a single-column check."""
-    return resolve(df, name)

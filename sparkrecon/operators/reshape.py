@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkrecon.functions.names import by_lower_name, column, resolve, resolve_all, split_list
+from sparkrecon.functions.names import column, resolve, resolve_all, split_list
 
 AUDIT_COLUMNS = ("batch_date", "create_date", "update_date", "create_user", "update_user")
 
@@ -205,13 +205,3 @@ def flatten_nested(df: DataFrame) -> DataFrame:
             first = arrays[0]
             out = out.select(*[F.explode_outer(F.col(t)).alias(t) if t == first else F.col(t) for t, _ in current])
     return out.select(*[F.col(tmp).alias(final.get(path, "_".join(path))) for tmp, path in current])
-
-
-def lower_case_names(df: DataFrame) -> DataFrame:
-    return df.select(*[column(c).alias(c.lower()) for c in df.columns])
-
-
-def rename_like(df: DataFrame, reference: DataFrame) -> DataFrame:
-    """Rename columns to the spelling used by ``reference`` (matched ignoring case)."""
-    m = by_lower_name(reference)
-    return df.select(*[column(c).alias(m.get(c.lower(), c)) for c in df.columns])

@@ -21,7 +21,6 @@ from sparkrecon.functions.names import column, drop_columns
 from sparkrecon.functions.values import key_fingerprint
 from sparkrecon.operators import compare, quality
 from sparkrecon.operators.reshape import AUDIT_COLUMNS
-from sparkrecon.operators.results import Labels
 from sparkrecon.sources.tables import read_table
 
 FEED = "contact_feed"
@@ -35,6 +34,14 @@ UNIQUE_COLUMNS = ("IDENTIFIER", "EMAIL")
 BIRTHMONTH_BOUNDS = (190001, 202212)
 ALLOWED_STATES = "CA,NY, TX,FL"
 LOADED_SCHEMA_NAME = "contact_loaded_v1"
+# A plausible address: one '@', no blanks, a dot in the domain and a letter top level.
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[A-Za-z]{2,}\z"
+# USPS two-letter codes of the states, the District of Columbia and the territories.
+US_POSTAL_CODES = (
+    "AL, AK, AZ, AR, CA, CO, CT, DE, FL, GA, HI, ID, IL, IN, IA, KS, KY, LA, ME, MD, MA, MI, MN, MS, MO, MT, "
+    "NE, NV, NH, NJ, NM, NY, NC, ND, OH, OK, OR, PA, RI, SC, SD, TN, TX, UT, VT, VA, WA, WV, WI, WY, "
+    "DC, AS, GU, MP, PR, VI"
+)
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +156,24 @@ def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rule_summary(quality.allowed_values_check(feed(spark, data_dir), "state", ALLOWED_STATES).summary)
 
 
+def check_email_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded e-mail addresses that do not look like an address (NULL passes)."""
+    return _rule_summary(quality.pattern_check(loaded(spark, data_dir), "EMAIL", EMAIL_PATTERN).summary)
+
+
+def check_loaded_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded current and previous state codes that are not USPS codes (exact case)."""
+    r = quality.allowed_values_check(loaded(spark, data_dir), "STATE, STATE_PREV", US_POSTAL_CODES)
+    return _rule_summary(r.summary)
+
+
+def profile_loaded_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every loaded-layer column in one pass (nulls, placeholders, distinct values, lengths)."""
+    from sparkrecon.plans.feed_quality import profile_columns
+
+    return profile_columns(loaded(spark, data_dir))
+
+
 def check_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows repeated with identical values in all 20 columns."""
     return quality.duplicate_rows(feed(spark, data_dir)).details

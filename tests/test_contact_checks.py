@@ -26,6 +26,9 @@ CASES = [
     (cc.reconcile_counts_by_state, "feed_loaded_counts_by_state"),
     (cc.key_fingerprint_job, "loaded_key_fingerprints"),
     (cc.check_schema, "feed_loaded_schema_comparison"),
+    (cc.check_email_pattern, "loaded_emails_not_addresses"),
+    (cc.check_loaded_state_codes, "loaded_state_codes_not_postal"),
+    (cc.profile_loaded_quality, "loaded_column_profile"),
     (cc.check_schema_against_declared, "loaded_schema_against_declared"),
 ]
 
