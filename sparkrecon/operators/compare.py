@@ -226,6 +226,18 @@ def _failing_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.where((F.col(NS) != F.col(NT)) & not_null).select(*[column(k) for k in keys]).distinct()
 
 
+def _cell_text(c: Column, dtype: T.DataType) -> Column:
+    """A column's value as text for cell reporting, one-to-one with typed equality.
+
+    -0.0 is folded into 0.0 (they are equal as numbers); nested values use JSON.
+    """
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return (c + F.lit(0.0)).cast("string")
+    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
+        return F.to_json(c)
+    return as_text(c, dtype)
+
+
 def cell_diff(
     source: DataFrame,
     target: DataFrame,
@@ -239,52 +251,57 @@ def cell_diff(
     Failing keys are non-NULL keys of any row the row difference reports. Every source
     row of such a key is paired with every target row of it, and each non-key column
     whose values differ gives one row: keys, ``column_name``, ``source_value``,
-    ``target_value``. NULL against a value differs unless ``ignore_nulls``. Both sides
-    are first reduced to distinct rows with counts (the same aggregate as the row
-    difference), joined once on the keys, and the pair multiplicity ``ns * nt`` is
-    restored at the end, so repeated rows cost no extra join work.
+    ``target_value``. NULL against a value differs unless ``ignore_nulls``.
+
+    Plan: the distinct-row counts of the row difference, restricted to failing keys,
+    are unpivoted to (key, column, value) with each side's row count and aggregated.
+    A cell pair (key, column, a, b) occurs exactly S(a) x T(b) times, where S and T
+    count the source and target rows of the key holding that value, so the two sides
+    are joined on (key, column) only and the multiplicity is restored at the end. A hot
+    key is spread over one join key per column, and its join partners are distinct
+    values, not rows.
     """
     key_names = [k.lower() for k in split_list(keys)]
     al = aligned or align(source, target, by=by)
     counts = side_counts(al)
     failing = _failing_keys(counts, key_names)
-    rows = materialize(counts.join(failing, key_names, "left_semi"))
+    rows = counts.join(failing, key_names, "left_semi")
     others = [c for c in al.names if c not in key_names]
-    s_names = {c: f"__s_{i}" for i, c in enumerate(others)}
-    t_names = {c: f"__t_{i}" for i, c in enumerate(others)}
-    src = rows.where(F.col(NS) > 0).select(
-        *[column(k) for k in key_names], *[column(c).alias(s_names[c]) for c in others], F.col(NS)
-    )
-    tgt = rows.where(F.col(NT) > 0).select(
-        *[column(k) for k in key_names], *[column(c).alias(t_names[c]) for c in others], F.col(NT)
+    out_schema = (
+        ", ".join(f"`{k}` {al.source.schema[k].dataType.simpleString()}" for k in key_names)
+        + ", column_name string, source_value string, target_value string"
     )
-    pairs = src.join(tgt, key_names, "inner")
+    if not others:
+        return source.sparkSession.createDataFrame([], out_schema)
     s_schema = {f.name: f.dataType for f in al.source.schema.fields}
-    cells = []
-    for c in others:
-        s_val, t_val = F.col(s_names[c]), F.col(t_names[c])
-        differs = (s_val != t_val) if ignore_nulls else ~s_val.eqNullSafe(t_val)
-        cells.append(
-            F.when(
-                F.coalesce(differs, F.lit(False)),
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    as_text(s_val, s_schema[c]).alias("source_value"),
-                    as_text(t_val, s_schema[c]).alias("target_value"),
-                ),
+    cells = rows.select(
+        *[column(k) for k in key_names],
+        F.col(NS),
+        F.col(NT),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), _cell_text(column(c), s_schema[c]).alias("value"))
+                    for c in others
+                ]
             )
+        ),
+    )
+    per_value = materialize(
+        cells.groupBy(*[column(k) for k in key_names], "column_name", "value").agg(
+            F.sum(NS).alias(NS), F.sum(NT).alias(NT)
         )
-    if not cells:
-        empty_cells = F.array().cast("array<struct<column_name:string,source_value:string,target_value:string>>")
-        exploded = pairs.select(*[column(k) for k in key_names], F.col(NS), F.col(NT), F.inline(empty_cells))
-    else:
-        exploded = pairs.select(
-            *[column(k) for k in key_names],
-            F.col(NS),
-            F.col(NT),
-            F.inline(F.filter(F.array(*cells), lambda x: x.isNotNull())),
-        )
-    return exploded.select(
+    )
+    src = per_value.where(F.col(NS) > 0).select(
+        *[column(k) for k in key_names], "column_name", F.col("value").alias("source_value"), F.col(NS)
+    )
+    tgt = per_value.where(F.col(NT) > 0).select(
+        *[column(k) for k in key_names], "column_name", F.col("value").alias("target_value"), F.col(NT)
+    )
+    pairs = src.join(tgt, key_names + ["column_name"], "inner")
+    a, b = F.col("source_value"), F.col("target_value")
+    differs = (a != b) if ignore_nulls else ~a.eqNullSafe(b)
+    return pairs.where(F.coalesce(differs, F.lit(False))).select(
         *[column(k) for k in key_names],
         "column_name",
         "source_value",
