@@ -168,22 +168,14 @@ class LayerTables:
     silver: str
 
 
-def write_layers(
-    spark: SparkSession, feed: DataFrame, params: LoadParams, tables: LayerTables
-) -> dict[str, int]:
+def write_layers(spark: SparkSession, feed: DataFrame, params: LoadParams, tables: LayerTables) -> None:
     """Write raw, bronze and silver, each replacing its table's previous content.
 
     Each layer is built from the table just written (not from the feed's lineage), so
-    a lost executor recomputes at most one layer. Returns rows written per layer,
-    counted from the written tables.
+    a lost executor recomputes at most one layer.
     """
     raw_layer(feed, params).write.mode("overwrite").parquet(tables.raw)
     raw = spark.read.parquet(tables.raw)
     bronze_layer(raw, params).write.mode("overwrite").parquet(tables.bronze)
     bronze = spark.read.parquet(tables.bronze)
     silver_layer(bronze, params).write.mode("overwrite").parquet(tables.silver)
-    return {
-        "raw": spark.read.parquet(tables.raw).count(),
-        "bronze": spark.read.parquet(tables.bronze).count(),
-        "silver": spark.read.parquet(tables.silver).count(),
-    }
