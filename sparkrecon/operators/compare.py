@@ -107,6 +107,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def repeat_rows(df: DataFrame, times: Column, chunk: int = 1 << 16) -> DataFrame:
+    """Each row repeated ``times`` times (a bigint; rows with 0 or NULL disappear).
+
+    Copies are generated in two levels of at most ``chunk`` elements, so no array
+    grows with the count and counts beyond 2**31 stay exact.
+    """
+    m = times.cast("bigint")
+    step = F.lit(chunk).cast("bigint")
+    blocks = df.withColumn("__m", m).where(F.col("__m") > 0).withColumn(
+        "__block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("__m") - 1) / step).cast("bigint")))
+    )
+    size = F.least(step, F.col("__m") - F.col("__block") * step)
+    copies = blocks.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
+    return copies.drop("__m", "__block", "__copy")
+
+
 def _key_label(keys: list[str]) -> str:
     return ",".join(keys)
 
@@ -301,13 +317,10 @@ def cell_diff(
     pairs = src.join(tgt, key_names + ["column_name"], "inner")
     a, b = F.col("source_value"), F.col("target_value")
     differs = (a != b) if ignore_nulls else ~a.eqNullSafe(b)
-    return pairs.where(F.coalesce(differs, F.lit(False))).select(
-        *[column(k) for k in key_names],
-        "column_name",
-        "source_value",
-        "target_value",
-        F.explode(F.sequence(F.lit(1), (F.col(NS) * F.col(NT)).cast("int"))).alias("__copy"),
-    ).drop("__copy")
+    differing = pairs.where(F.coalesce(differs, F.lit(False))).select(
+        *[column(k) for k in key_names], "column_name", "source_value", "target_value", (F.col(NS) * F.col(NT)).alias("__n")
+    )
+    return repeat_rows(differing, F.col("__n")).drop("__n")
 
 
 def rows_for_failed_keys(

@@ -172,3 +172,11 @@ def test_declared_type_names(spark):
     assert compare.short_type("long") == "bigint"
     assert compare.short_type("decimal(10, 0)") == "decimal(10,0)"
     assert compare.short_type("timestamp") == "timestamp"
+
+
+def test_repeat_rows_exact_counts(spark):
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 5), ("d", None), ("e", 70000)], "k string, n bigint")
+    out = compare.repeat_rows(df, F.col("n"), chunk=1000)
+    counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"b": 1, "c": 5, "e": 70000}
+    assert out.columns == ["k", "n"]
