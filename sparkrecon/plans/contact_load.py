@@ -74,7 +74,7 @@ def load_contact_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write raw, bronze and silver (each replacing its table) and count each layer."""
     base = run_dir(spark, "contact_layers")
     tables = layers.LayerTables(raw=f"{base}/raw", bronze=f"{base}/bronze", silver=f"{base}/silver")
-    layers.write_layers(spark, feed(spark, data_dir), NIGHTLY, tables)
+    layers.write_layers(spark, feed(spark, data_dir), NIGHTLY, tables, mode="overwrite")
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("layer"), "row_count")
         for name, path in (("raw", tables.raw), ("bronze", tables.bronze), ("silver", tables.silver))

@@ -63,7 +63,8 @@ def load_landing_days(
     """Load every landing day not yet in the ledger; returns the days loaded this run.
 
     ``max_days`` caps how many days one run takes (oldest first), so a long backlog
-    can be worked off over several runs.
+    can be worked off over several runs. Only the partitions of the days being loaded
+    are replaced (a day left half-written by a stopped run); other days are untouched.
     """
     done = {r["landing_date"] for r in read_ledger(spark, ledger_path).select("landing_date").collect()}
     days = sorted(r[0] for r in feed_df.select(landing_date(feed_df)).distinct().collect() if r[0] not in done)

@@ -168,14 +168,18 @@ class LayerTables:
     silver: str
 
 
-def write_layers(spark: SparkSession, feed: DataFrame, params: LoadParams, tables: LayerTables) -> None:
-    """Write raw, bronze and silver, each replacing its table's previous content.
+def write_layers(
+    spark: SparkSession, feed: DataFrame, params: LoadParams, tables: LayerTables, mode: str = "errorifexists"
+) -> None:
+    """Write raw, bronze and silver tables.
 
+    ``mode="overwrite"`` replaces each table's previous content, so a rerun with the
+    same inputs leaves the same three tables; by default existing tables are an error.
     Each layer is built from the table just written (not from the feed's lineage), so
     a lost executor recomputes at most one layer.
     """
-    raw_layer(feed, params).write.mode("overwrite").parquet(tables.raw)
+    raw_layer(feed, params).write.mode(mode).parquet(tables.raw)
     raw = spark.read.parquet(tables.raw)
-    bronze_layer(raw, params).write.mode("overwrite").parquet(tables.bronze)
+    bronze_layer(raw, params).write.mode(mode).parquet(tables.bronze)
     bronze = spark.read.parquet(tables.bronze)
-    silver_layer(bronze, params).write.mode("overwrite").parquet(tables.silver)
+    silver_layer(bronze, params).write.mode(mode).parquet(tables.silver)
