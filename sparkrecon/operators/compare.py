@@ -323,6 +323,16 @@ def cell_diff(
     return repeat_rows(differing, F.col("__n")).drop("__n")
 
 
+def cell_diff_summary(cells: DataFrame, keys: str | Iterable[str]) -> DataFrame:
+    """Per column of a cell difference: differing cells and distinct keys affected."""
+    key_cols = [column(k.lower()) for k in split_list(keys)]
+    key = key_cols[0] if len(key_cols) == 1 else F.struct(*key_cols)
+    per_key = cells.groupBy("column_name", key.alias("__key")).agg(F.count(F.lit(1)).alias("__cells"))
+    return per_key.groupBy("column_name").agg(
+        F.sum("__cells").alias("differing_cells"), F.count(F.lit(1)).alias("keys_affected")
+    )
+
+
 def rows_for_failed_keys(
     source: DataFrame,
     target: DataFrame,

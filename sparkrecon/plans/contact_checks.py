@@ -115,6 +115,12 @@ def check_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.cell_diff(source, target, [KEY])
 
 
+def summarize_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per compared column: differing cells and identifiers affected, feed against loaded."""
+    source, target = compared_pair(spark, data_dir)
+    return compare.cell_diff_summary(compare.cell_diff(source, target, [KEY]), [KEY])
+
+
 def rows_for_failed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full feed and loaded rows of identifiers whose rows differ."""
     source, target = compared_pair(spark, data_dir)

@@ -29,6 +29,7 @@ CASES = [
     (cc.check_email_pattern, "loaded_emails_not_addresses"),
     (cc.check_loaded_state_codes, "loaded_state_codes_not_postal"),
     (cc.profile_loaded_quality, "loaded_column_profile"),
+    (cc.summarize_cell_diff, "feed_loaded_cell_difference_summary"),
     (cc.check_schema_against_declared, "loaded_schema_against_declared"),
 ]
 
