@@ -71,3 +71,71 @@ def test_cell_diff_matches_brute_force_pairs(spark, a, b):
                 expected[(s[0], "v", s[1], t[1])] += 1
     got = Counter(tuple(r) for r in compare.cell_diff(src, tgt, ["k"]).collect())
     assert got == expected
+
+
+field = st.one_of(
+    st.none(),
+    st.just(""),
+    st.text(alphabet=st.sampled_from(list('ab ,"é\r\t') + ["x", "Z", "1"]), max_size=6),
+)
+
+
+def _encode(value, force_quotes):
+    if value is None:
+        return ""
+    if value == "" or force_quotes or any(ch in value for ch in ',"'):
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(st.lists(field, min_size=18, max_size=18), st.booleans()), min_size=1, max_size=6))
+def test_csv_lines_round_trip(spark, rows):
+    from sparkrecon.plans.feed_quality import parse_csv_lines
+    from sparkrecon.plans.layers import CONTACT_COLUMNS
+
+    # Made-up lines for the test; line 1 is a header and is skipped.
+    lines = [("f", 1, "header")]
+    for i, (values, quote_all) in enumerate(rows, start=2):
+        text = ",".join(_encode(v, quote_all) for v in values)
+        if text.endswith("\r") or text == "":
+            continue
+        lines.append(("f", i, text))
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    parsed = {r.line_no: tuple(r[c] for c in CONTACT_COLUMNS) for r in parse_csv_lines(df).rows.collect()}
+    expected = {i: tuple(values) for i, (values, _) in enumerate(rows, start=2) if i in {ln for _, ln, _ in lines}}
+    assert parsed == expected
+
+
+NESTED_SCHEMA = "id int, a struct<x:int,y:string>, xs array<int>, ys array<struct<p:int,qs:array<string>>>"
+small_list = lambda inner: st.one_of(st.none(), st.lists(inner, max_size=3))
+nested_row = st.tuples(
+    st.integers(0, 5),
+    st.one_of(st.none(), st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.sampled_from(["u", None]))),
+    small_list(st.one_of(st.none(), st.integers(0, 3))),
+    small_list(st.one_of(st.none(), st.tuples(st.integers(0, 3), small_list(st.sampled_from(["m", "n", None]))))),
+)
+
+
+def _brute_flatten(row):
+    rid, a, xs, ys = row
+    x, y = a if a is not None else (None, None)
+    out = []
+    for xv in (xs if xs else [None]):
+        for yv in (ys if ys else [None]):
+            p, qs = yv if yv is not None else (None, None)
+            for q in (qs if qs else [None]):
+                out.append((rid, x, y, xv, p, q))
+    return out
+
+
+@SLOW
+@given(rows=st.lists(nested_row, max_size=6))
+def test_flatten_nested_matches_brute_force(spark, rows):
+    from sparkrecon.operators.reshape import flatten_nested
+
+    df = spark.createDataFrame(rows, NESTED_SCHEMA)
+    out = flatten_nested(df)
+    assert out.columns == ["id", "x", "y", "xs", "p", "qs"]
+    expected = Counter(t for r in rows for t in _brute_flatten(r))
+    assert Counter(tuple(r) for r in out.collect()) == expected
