@@ -59,38 +59,41 @@ def load_landing_days(
     load_time: str | None = None,
     user: str | None = None,
     max_days: int | None = None,
+    days_per_write: int | None = None,
 ) -> list:
     """Load every landing day not yet in the ledger; returns the days loaded this run.
 
     ``max_days`` caps how many days one run takes (oldest first), so a long backlog
-    can be worked off over several runs. Only the partitions of the days being loaded
-    are replaced (a day left half-written by a stopped run); other days are untouched.
+    can be worked off over several runs. ``days_per_write`` groups days into writes
+    (1 loads strictly one day at a time; None writes all pending days in one job, each
+    still its own partition and ledger entry). Only the partitions of the days being
+    loaded are replaced (a day left half-written by a stopped run); other days are
+    untouched.
     """
     done = {r["landing_date"] for r in read_ledger(spark, ledger_path).select("landing_date").collect()}
     days = sorted(r[0] for r in feed_df.select(landing_date(feed_df)).distinct().collect() if r[0] not in done)
     if max_days is not None:
         days = days[:max_days]
-    if not days:
-        return []
-    day = landing_date(feed_df)
-    batch = feed_df.where(day.isin(days))
+    step = days_per_write or max(len(days), 1)
+    for i in range(0, len(days), step):
+        _load_days(feed_df, days[i : i + step], raw_path, ledger_path, load_time, user)
+    return days
+
+
+def _load_days(feed_df: DataFrame, days: list, raw_path: str, ledger_path: str, load_time, user) -> None:
+    batch = feed_df.where(landing_date(feed_df).isin(days))
     kept = batch.where(has_identifier(batch)).select(
         *[column(c) for c in contact_columns(batch)], landing_date(batch).alias("landing_date")
     )
-    stamped = audit_columns(kept, "", load_time, user).withColumn(
-        "batch_date", F.concat(F.date_format("landing_date", "yyyyMMdd"), F.lit("020000"))
-    )
+    batch_date = F.concat(F.date_format("landing_date", "yyyyMMdd"), F.lit("020000"))
+    stamped = audit_columns(kept, "", load_time, user).withColumn("batch_date", batch_date)
     (
         stamped.write.partitionBy("landing_date")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(raw_path)
     )
-    stats = batch_stats(batch).withColumn(
-        "batch_date", F.concat(F.date_format("landing_date", "yyyyMMdd"), F.lit("020000"))
-    )
-    stats.write.mode("append").parquet(ledger_path)
-    return days
+    batch_stats(batch).withColumn("batch_date", batch_date).write.mode("append").parquet(ledger_path)
 
 
 def read_raw_batches(spark: SparkSession, raw_path: str) -> DataFrame:

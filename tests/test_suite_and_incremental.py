@@ -84,7 +84,7 @@ def test_incremental_resume_loads_each_day_once(spark, odd_dir, scratch):
     lost.write.mode("overwrite").parquet(f"{scratch}/ledger_kept")
     kept = spark.read.parquet(f"{scratch}/ledger_kept")
     kept.write.mode("overwrite").parquet(ledger)
-    incremental.load_landing_days(spark, df, raw, ledger, "2026-07-01 02:00:00", "u", max_days=7)
+    incremental.load_landing_days(spark, df, raw, ledger, "2026-07-01 02:00:00", "u", max_days=7, days_per_write=2)
     incremental.load_landing_days(spark, df, raw, ledger, "2026-07-01 02:00:00", "u")
     assert incremental.load_landing_days(spark, df, raw, ledger, "2026-07-01 02:00:00", "u") == []
     loaded = incremental.read_raw_batches(spark, raw).select(*layers.CONTACT_COLUMNS)
