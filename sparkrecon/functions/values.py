@@ -110,7 +110,9 @@ def key_fingerprint(*parts: tuple[Column, T.DataType]) -> Column:
     for c, dtype in parts:
         text = as_text(c, dtype)
         pieces.append(
-            F.when(c.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"), text))
+            F.when(c.isNull(), F.lit("N")).otherwise(
+                F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"), text)
+            )
         )
     return F.sha2(F.concat_ws("", *pieces), 256)
 

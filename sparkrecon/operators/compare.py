@@ -318,7 +318,11 @@ def cell_diff(
     a, b = F.col("source_value"), F.col("target_value")
     differs = (a != b) if ignore_nulls else ~a.eqNullSafe(b)
     differing = pairs.where(F.coalesce(differs, F.lit(False))).select(
-        *[column(k) for k in key_names], "column_name", "source_value", "target_value", (F.col(NS) * F.col(NT)).alias("__n")
+        *[column(k) for k in key_names],
+        "column_name",
+        "source_value",
+        "target_value",
+        (F.col(NS) * F.col(NT)).alias("__n"),
     )
     return repeat_rows(differing, F.col("__n")).drop("__n")
 
@@ -372,8 +376,10 @@ def moved_records(
     others = [c for c in al.names if c != k]
     unmatched_s = counts.where(F.col(NS) > F.col(NT)).select(*[column(c) for c in al.names])
     unmatched_t = counts.where(F.col(NT) > F.col(NS)).select(*[column(c) for c in al.names])
-    s = unmatched_s.select(column(k).alias("__sk"), *[column(c).alias(f"__o_{i}") for i, c in enumerate(others)]).distinct()
-    t = unmatched_t.select(column(k).alias("__tk"), *[column(c).alias(f"__p_{i}") for i, c in enumerate(others)]).distinct()
+    s_others = [column(c).alias(f"__o_{i}") for i, c in enumerate(others)]
+    t_others = [column(c).alias(f"__p_{i}") for i, c in enumerate(others)]
+    s = unmatched_s.select(column(k).alias("__sk"), *s_others).distinct()
+    t = unmatched_t.select(column(k).alias("__tk"), *t_others).distinct()
     cond = [s[f"__o_{i}"].eqNullSafe(t[f"__p_{i}"]) for i in range(len(others))]
     joined = s.join(t, cond, "inner").where(~F.col("__sk").eqNullSafe(F.col("__tk")))
     return joined.select(F.col("__sk").alias(f"source_{k}"), F.col("__tk").alias(f"target_{k}")).distinct()

@@ -71,12 +71,8 @@ def rule_check(
         column_name=F.col("_column_name"),
     )
     label = detail_column if detail_column not in target.columns else fresh_name(target, detail_column)
-    details = target.select(
-        "*",
-        F.explode(F.filter(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules]), lambda x: x.isNotNull())).alias(
-            label
-        ),
-    )
+    failed = F.filter(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules]), lambda x: x.isNotNull())
+    details = target.select("*", F.explode(failed).alias(label))
     return CheckResult(summary, details)
 
 

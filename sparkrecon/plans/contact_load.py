@@ -33,7 +33,13 @@ NEXT_NIGHT_BATCH = "20260702020000"
 # Columns dropped by the exclusion example: the load-time audit stamps, listed loosely.
 EXCLUDED_AUDIT_TEXT = "batch_date, Create_Date,update_date , no_such_column"
 
-PAIR_CHECKS = ("count_check", "records_present_only_in_source", "records_present_only_in_target", "data_compare", "schema_check")
+PAIR_CHECKS = (
+    "count_check",
+    "records_present_only_in_source",
+    "records_present_only_in_target",
+    "data_compare",
+    "schema_check",
+)
 FEED_TO_RAW_CHECKS = PAIR_CHECKS + ("duplicate", "uniqueness_check")
 
 
@@ -76,7 +82,9 @@ def load_contact_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = layers.LayerTables(raw=f"{base}/raw", bronze=f"{base}/bronze", silver=f"{base}/silver")
     layers.write_layers(spark, feed(spark, data_dir), NIGHTLY, tables, mode="overwrite")
     counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("layer"), "row_count")
+        spark.read.parquet(path)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("layer"), "row_count")
         for name, path in (("raw", tables.raw), ("bronze", tables.bronze), ("silver", tables.silver))
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
@@ -95,7 +103,8 @@ def require_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household records stamped with the nightly batch's audit columns."""
-    return audit_columns(read_table(spark, data_dir, "household_records"), NIGHTLY.batch_id, NIGHTLY.load_time, NIGHTLY.user)
+    records = read_table(spark, data_dir, "household_records")
+    return audit_columns(records, NIGHTLY.batch_id, NIGHTLY.load_time, NIGHTLY.user)
 
 
 def exclude_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +125,8 @@ def stack_versions_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_versions_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and previous address row per loaded contact, all rows, audit kept."""
     df = loaded(spark, data_dir)
-    return layers.stack_contact_versions(df, distinct=False, carry=[c.upper() for c in AUDIT_COLUMNS], indicator="CURRENT_IND")
+    audit = [c.upper() for c in AUDIT_COLUMNS]
+    return layers.stack_contact_versions(df, distinct=False, carry=audit, indicator="CURRENT_IND")
 
 
 def feed_to_raw_results(spark: SparkSession, data_dir: str, batch_id: str = NIGHTLY.batch_id) -> DataFrame:

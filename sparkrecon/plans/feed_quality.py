@@ -284,7 +284,9 @@ def approx_unique_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 QUANTILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
-def approx_quantiles(df: DataFrame, col_name: str, probabilities=QUANTILE_PROBABILITIES, accuracy: int = 10000) -> DataFrame:
+def approx_quantiles(
+    df: DataFrame, col_name: str, probabilities=QUANTILE_PROBABILITIES, accuracy: int = 10000
+) -> DataFrame:
     """Values at the given probabilities (Greenwald-Khanna sketch; rank error 1/accuracy).
 
     NULLs are ignored; each value returned is present in the data.

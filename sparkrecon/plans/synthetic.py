@@ -40,7 +40,8 @@ DOMAINS = ("example.com", "example.org", "example.net")
 
 
 def _h(seed: int, column_name: str, salt: int = 0) -> Column:
-    return F.abs(F.xxhash64(F.lit(seed), F.lit(column_name), F.lit(salt), F.col("id")))
+    # Signed 64-bit hash; every use reduces it with pmod, which is never negative.
+    return F.xxhash64(F.lit(seed), F.lit(column_name), F.lit(salt), F.col("id"))
 
 
 def _pick(values, seed: int, column_name: str, salt: int = 0) -> Column:
@@ -57,7 +58,8 @@ def _word(seed: int, column_name: str, parts: int = 2) -> Column:
 
 
 def _place(seed: int, column_name: str) -> Column:
-    return F.concat(_pick(PLACE_PREFIXES, seed, column_name, 10), _word(seed, column_name), _pick(PLACE_ENDINGS, seed, column_name, 11))
+    prefix = _pick(PLACE_PREFIXES, seed, column_name, 10)
+    return F.concat(prefix, _word(seed, column_name), _pick(PLACE_ENDINGS, seed, column_name, 11))
 
 
 def _street(seed: int, column_name: str) -> Column:
