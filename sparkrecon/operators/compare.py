@@ -347,13 +347,18 @@ def rows_for_failed_keys(
     """Every source and target row (as compared values) whose key is a failing key.
 
     Rows keep their repeats; a ``side`` column tells where each came from. NULL keys
-    never fail, so their rows are not included.
+    never fail, so their rows are not included. The distinct-row counts of the row
+    difference already hold every row value with its count per side, so the failing
+    keys' counts are checkpointed once and expanded back into rows; neither input is
+    scanned a second time.
     """
     key_names = [k.lower() for k in split_list(keys)]
     al = aligned or align(source, target, by=by)
-    failing = _failing_keys(side_counts(al), key_names)
-    s = al.source.join(failing, key_names, "left_semi").withColumn("side", F.lit("source"))
-    t = al.target.join(failing, key_names, "left_semi").withColumn("side", F.lit("target"))
+    counts = side_counts(al)
+    rows = materialize(counts.join(_failing_keys(counts, key_names), key_names, "left_semi"))
+    cols = [column(c) for c in al.names]
+    s = repeat_rows(rows.where(F.col(NS) > 0), F.col(NS)).select(*cols, F.lit("source").alias("side"))
+    t = repeat_rows(rows.where(F.col(NT) > 0), F.col(NT)).select(*cols, F.lit("target").alias("side"))
     return s.unionByName(t)
 
 

@@ -28,7 +28,6 @@ def test_building_checks_is_lazy(spark, small_dir):
             compare.row_count(source, target).summary,
             *[r.summary for r in compare.key_presence(source, target, ["identifier"])],
             compare.row_diff(source, target).details,
-            compare.rows_for_failed_keys(source, target, ["identifier"]),
             quality.missing_values(target, "surname, city").details,
             quality.unique_columns(target, "email").summary,
             quality.duplicate_keys(target, "identifier").summary,
