@@ -228,15 +228,17 @@ def estimate_row_diff_rate(
     keys = al.source.select(key).unionByName(al.target.select(key))
     heavy = keys.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") >= threshold)
     heavy = heavy.select(key.alias("__heavy_key"), F.lit(True).alias("__heavy"))
-
-    def chosen(df: DataFrame) -> DataFrame:
-        tagged = df.join(heavy, key.eqNullSafe(F.col("__heavy_key")), "left")
-        is_heavy = F.coalesce(F.col("__heavy"), F.lit(False))
-        kept = tagged.where(is_heavy | sampled)
-        return kept.select(*[column(c) for c in al.names], F.when(is_heavy, 1.0).otherwise(1.0 / fraction).alias("__w"))
-
-    names = al.names + ["__w"]
-    counts = compare.side_counts(compare.Aligned(chosen(al.source), chosen(al.target), names))
+    # Both sides tagged and unioned first, so the heavy-value set is joined once.
+    tagged = al.source.select("*", F.lit(1).alias(compare.NS), F.lit(0).alias(compare.NT)).unionByName(
+        al.target.select("*", F.lit(0).alias(compare.NS), F.lit(1).alias(compare.NT))
+    )
+    joined = tagged.join(heavy, key.eqNullSafe(F.col("__heavy_key")), "left")
+    is_heavy = F.coalesce(F.col("__heavy"), F.lit(False))
+    weight = F.when(is_heavy, F.lit(1.0)).otherwise(F.lit(1.0 / fraction)).alias("__w")
+    chosen = joined.where(is_heavy | sampled).select(*[column(c) for c in al.names], weight, compare.NS, compare.NT)
+    counts = chosen.groupBy(*[column(c) for c in al.names], "__w").agg(
+        F.sum(compare.NS).alias(compare.NS), F.sum(compare.NT).alias(compare.NT)
+    )
     total = counts.agg(F.sum(F.abs(F.col(compare.NS) - F.col(compare.NT)) * F.col("__w")).alias("_d"))
     return total.select(
         F.lit(fraction).cast("double").alias("sample_fraction"),
