@@ -235,6 +235,19 @@ def row_diff(
     return CheckResult(summary, details)
 
 
+def _failing_rows(al: Aligned, keys: list[str]) -> DataFrame:
+    """Distinct-row counts of every key that has a differing row.
+
+    Rows with a NULL key part never fail, so they are filtered out before the side
+    counts; the filter reaches the scans and shrinks the shuffle.
+    """
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & column(k).isNotNull()
+    counts = side_counts(Aligned(al.source.where(not_null), al.target.where(not_null), al.names))
+    return counts.join(_failing_keys(counts, keys), keys, "left_semi")
+
+
 def _failing_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
     not_null = F.lit(True)
     for k in keys:
@@ -279,9 +292,7 @@ def cell_diff(
     """
     key_names = [k.lower() for k in split_list(keys)]
     al = aligned or align(source, target, by=by)
-    counts = side_counts(al)
-    failing = _failing_keys(counts, key_names)
-    rows = counts.join(failing, key_names, "left_semi")
+    rows = _failing_rows(al, key_names)
     others = [c for c in al.names if c not in key_names]
     out_schema = (
         ", ".join(f"`{k}` {al.source.schema[k].dataType.simpleString()}" for k in key_names)
@@ -354,8 +365,7 @@ def rows_for_failed_keys(
     """
     key_names = [k.lower() for k in split_list(keys)]
     al = aligned or align(source, target, by=by)
-    counts = side_counts(al)
-    rows = materialize(counts.join(_failing_keys(counts, key_names), key_names, "left_semi"))
+    rows = materialize(_failing_rows(al, key_names))
     cols = [column(c) for c in al.names]
     s = repeat_rows(rows.where(F.col(NS) > 0), F.col(NS)).select(*cols, F.lit("source").alias("side"))
     t = repeat_rows(rows.where(F.col(NT) > 0), F.col(NT)).select(*cols, F.lit("target").alias("side"))
