@@ -102,3 +102,13 @@ def test_merge_order_and_replays_do_not_matter(spark, odd_dir):
     for p in (parts[2], parts[0], parts[1], parts[0]):
         current = incremental.merge_into_current(current, p).cache()
     assert once.exceptAll(current).count() == 0 and current.exceptAll(once).count() == 0
+
+
+def test_catalog_resolves_declared_schema_by_file_stem(spark, small_dir):
+    from sparkrecon.sources.tables import read_table
+
+    cat = suite.Catalog({}, declared=read_table(spark, small_dir, "declared_columns"))
+    schema = cat.schema("schema/contact_text_v1.json")
+    assert len(schema.fields) == 18 and schema.fields[0].name == "Identifier"
+    assert schema.fields[0].dataType.simpleString() == "int"
+    assert cat.schema(None) is None
