@@ -13,17 +13,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error when none is configured."""
+    """The cluster's shared checkpoint folder.
+
+    Where the session names none, checkpoints go below the warehouse, which a cluster's
+    executors share as well.
+    """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if not found:
-        found = sc.getConf().get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach"
-        )
-    return found.rstrip("/")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir") or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
