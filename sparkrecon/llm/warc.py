@@ -3,7 +3,7 @@
 ``format("warc")`` writes records to archive files and reads them back. Reading plans one
 task per file and parses a record's headers first: filters on record type and other header
 fields are pushed down, and the payload of a record that they drop, or that is not
-asked for, is skipped without being read.
+asked for, is skipped without being read or decompressed.
 
 Columns: ``record_type``, ``record_id``, ``target_uri``, ``refers_to``, ``payload_digest``
 (hexadecimal SHA-1), ``payload_length`` (of the whole payload, also where a revisit leaves
@@ -12,6 +12,7 @@ it out) and ``payload``.
 
 from __future__ import annotations
 
+import gzip
 import io
 import uuid
 from collections.abc import Iterator
@@ -53,6 +54,8 @@ FIELDS = {
     "payload_digest": "WARC-Payload-Digest",
 }
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: HTTP header with the length of the payload before compression.
+DECODED = "X-Decoded-Length"
 #: A file is closed once it has so many bytes; a batch of rows is handed on at so many.
 FILE_BYTES, BATCH_BYTES = 1 << 27, 1 << 23
 
@@ -61,8 +64,12 @@ def record(row: dict, date: str) -> bytes:
     """One WARC record; a revisit keeps the HTTP headers and leaves the payload out."""
     payload = row["payload"] or b""
     length = len(payload) if row["payload_length"] is None else row["payload_length"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n".encode()
-    block = http + (b"" if row["record_type"] == "revisit" else payload)
+    coded = b"" if row["record_type"] == "revisit" else gzip.compress(payload, 3, mtime=0)
+    http = (
+        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Encoding: gzip\r\n"
+        f"Content-Length: {len(coded)}\r\n{DECODED}: {length}\r\n\r\n"
+    )
+    block = http.encode() + coded
     headers = ["WARC/1.1", f"WARC-Date: {date}"]
     for column, name in FIELDS.items():
         if (value := row[column]) is not None:
@@ -161,13 +168,15 @@ class WarcReader(DataSourceReader):
                     row[column] = row[column] and row[column].strip("<>")
                 row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
                 if all(row[column] in values for column, values in self.wanted.items()):
+                    http = {}
                     if headers.get("content-type", "").startswith("application/http"):
                         stream.readline()
-                        row["payload_length"] = int(_headers(stream).get("content-length", 0))
-                    else:
-                        row["payload_length"] = end - stream.tell()
-                    full = self.payloads and row["record_type"] != "revisit"
-                    row["payload"] = stream.read(end - stream.tell()) if full else None
+                        http = _headers(stream)
+                    length = http.get(DECODED.lower()) or http.get("content-length") or end - stream.tell()
+                    row["payload_length"], row["payload"] = int(length), None
+                    if self.payloads and row["record_type"] != "revisit":
+                        coded = stream.read(end - stream.tell())
+                        row["payload"] = gzip.decompress(coded) if http.get("content-encoding") == "gzip" else coded
                     rows.append(row)
                     size += 200 + len(row["payload"] or b"")
                     if size >= BATCH_BYTES:
