@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkrecon.llm.common import in_small_batches
 from sparkrecon.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -63,6 +64,15 @@ DISGUISE = re.compile(
     re.IGNORECASE,
 )
 _PART = re.compile(rf"plus|{_WORD}", re.IGNORECASE)
+#: Signs of a disguise that are quick to look for; texts without any are not rewritten.
+#: The French "un" is left out, as it says nothing and never stands alone in a number.
+_HINT_WORDS = [f" {word} " for word in DIGITS if word != "un"] + ["&#64;", "&#46;"]
+_HINT_WORDS += [f" {word} " for word in _DOT.strip("(?:)").split("|")]
+_HINT_SIGNS = re.compile(
+    r"[Ͱ-ԯ！-～٠-٩۰-۹०-९\U0001d7ce-\U0001d7ff\u00ad\u200b-\u200f\u2060\ufeff]"
+    rf"|[\[({{<]\s?(?:at|@|arroba|{_DOT}|\.)\s?[\])}}>]",
+    re.IGNORECASE,
+)
 
 
 def emails(text: str) -> list[Span]:
@@ -144,6 +154,9 @@ def reveal(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 def disguised(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of the identifiers that only show once disguises are undone."""
+    lower = text.lower()
+    if not (any(hint in lower for hint in _HINT_WORDS) or _HINT_SIGNS.search(text)):
+        return []
     clear, parts = reveal(text)
     if not parts:
         return []
@@ -221,6 +234,7 @@ def _listed(spans: Column) -> Column:
 
 def find_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, and where it stands."""
+    in_small_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", find_personal_data("text").alias("found"))
     base = F.filter("found", lambda s: ~s["disguised"])
