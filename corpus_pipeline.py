@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrecon.llm.common import stored
+from sparkrecon.llm.common import in_small_batches, stored
 from sparkrecon.llm.mixing import mixed_documents
 from sparkrecon.llm.neardup import without_near_duplicates
 from sparkrecon.llm.packing import packing_plan
@@ -33,6 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts with personal data replaced by its kind; ``n_chars`` follows the new text."""
+    in_small_batches(spark)
     masked = docs.withColumn("text", mask_personal_data("text"))
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 

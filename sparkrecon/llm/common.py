@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrecon.sources.workspace import run_dir
@@ -57,3 +57,8 @@ def numbered(df: DataFrame, order: list[str], job: str) -> DataFrame:
         .withColumn("index", F.col("_at") + F.col("_shift"))
         .drop("_task", "_at", "_shift")
     )
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a few hundred at a time, as single ones can be very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")

@@ -124,7 +124,7 @@ def link_within(prints: np.ndarray, halves: np.ndarray, home: np.ndarray, radius
             apart = np.bitwise_count(halves[seen] ^ vantage).astype(int)
             todo += [(mine[own], seen[apart <= cut + reach]), (mine[~own], seen[apart > cut - reach])]
             continue
-        step = max(1, (1 << 21) // max(len(seen), 1))
+        step = max(1, (1 << 18) // max(len(seen), 1))
         for k in range(0, len(mine), step):
             part = mine[k : k + step]
             i, j = np.nonzero(np.bitwise_count(prints[part][:, None] ^ prints[seen][None, :]) <= radius)
@@ -204,16 +204,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """The rows of ``docs`` with one document of each group: the one with the smallest id."""
-    marked = docs.select(
-        F.struct("*").alias("row"),
-        simhash(docs["text"], shingle).alias("fingerprint"),
-        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"),
-    )
-    prints = stored(marked.select("row.doc_id", "fingerprint"), "simhash")
+    # NULL ids take part under a number of their own, texts under a hash.
+    by_id = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id")
+    by_text = F.xxhash64("text").alias("mark")
+    prints = stored(docs.select("doc_id", by_id, by_text, simhash(docs["text"], shingle).alias("fingerprint")), "simhash")
     keepers = group_fingerprints(prints, radius).where("keeper")
     keepers = keepers.select("fingerprint", F.coalesce("component_id", F.lit(-(1 << 63))).alias("id"))
-    kept = marked.join(keepers, ["fingerprint", "id"]).dropDuplicates(["fingerprint", "id"])
-    return kept.select("row.*")
+    kept = prints.join(keepers, ["fingerprint", "id"]).groupBy("fingerprint", "id").agg(F.min("mark").alias("mark"))
+    rows = docs.select(F.struct("*").alias("row"), by_id, by_text)
+    return rows.join(kept.select("id", "mark"), ["id", "mark"]).dropDuplicates(["id", "mark"]).select("row.*")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

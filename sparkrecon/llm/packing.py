@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkrecon.llm.common import stored
+from sparkrecon.llm.common import in_small_batches, stored
 from sparkrecon.sources.tables import read_table
 
 #: How byte-level vocabularies split a text before merging bytes.
@@ -72,6 +72,7 @@ def tokenized_pieces(docs: DataFrame, ranks: str, capacity: int = 1024, end: int
                     at += length
             yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "worker", "nth"])
 
+    in_small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
         tokenize,

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrecon.llm.common import in_small_batches
 from sparkrecon.sources.tables import read_table
 
 #: Hashed words take the places from 0 on, statistics and metadata those after them.
@@ -138,6 +139,7 @@ def train(
     ``labels`` has ``doc_id`` and the column ``label`` (1 or 0; NULL is no label; of repeated
     ids one counts). Without any label every text scores one half.
     """
+    in_small_batches(docs.sparkSession)
     picked = (
         labels.select("doc_id", F.col(label).cast("double").alias("label"))
         .dropna()
