@@ -7,6 +7,8 @@ casts that could throw, ``try_cast`` where text becomes a number).
 
 from __future__ import annotations
 
+from decimal import Decimal, InvalidOperation
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,13 +74,26 @@ def fails_pattern(c: Column, pattern: str = LEADING_LETTER) -> Column:
 
 
 def typed_literal(value, dtype: T.DataType) -> Column:
-    """A literal of the column's own type, so comparisons never cast the column."""
+    """A literal of the column's own type (NULL if text does not fit it), so the column is never cast."""
     lit = F.lit(value)
     if isinstance(value, str) and not is_string(dtype):
         return lit.try_cast(dtype)
     return lit.cast(dtype)
 
 
+def bound_literal(value, dtype: T.DataType) -> Column:
+    """A range bound; beside a numeric column it keeps its decimals, and text that is no number raises."""
+    if not is_numeric(dtype):
+        return F.lit(value).cast(dtype)
+    try:
+        number = Decimal(str(value).strip())
+    except InvalidOperation:
+        number = Decimal("NaN")
+    if not number.is_finite():
+        raise ValueError(f"range bound {value!r} is no number")
+    return F.lit(float(number)) if isinstance(dtype, (T.FloatType, T.DoubleType)) else F.lit(number)
+
+
 def fails_range(c: Column, dtype: T.DataType, low=None, high=None) -> Column:
     """True for non-NULL values below ``low`` or above ``high`` (both inclusive bounds).
 
@@ -86,18 +101,21 @@ def fails_range(c: Column, dtype: T.DataType, low=None, high=None) -> Column:
     """
     cond = F.lit(False)
     if low is not None:
-        cond = cond | (c < typed_literal(low, dtype))
+        cond = cond | (c < bound_literal(low, dtype))
     if high is not None:
-        cond = cond | (c > typed_literal(high, dtype))
+        cond = cond | (c > bound_literal(high, dtype))
     return F.coalesce(c.isNotNull() & cond, F.lit(False))
 
 
 def fails_allowed(c: Column, dtype: T.DataType, allowed) -> Column:
-    """True for non-NULL values not exactly equal to one of ``allowed``."""
+    """True for non-NULL values not exactly equal to one of ``allowed``.
+
+    An allowed value that does not fit the column's type equals no value of the column.
+    """
     values = [typed_literal(v, dtype) for v in allowed]
     if not values:
-        return F.coalesce(c.isNotNull(), F.lit(False))
-    return F.coalesce(c.isNotNull() & ~c.isin(*values), F.lit(False))
+        return c.isNotNull()
+    return c.isNotNull() & ~F.coalesce(c.isin(*values), F.lit(False))
 
 
 def key_fingerprint(*parts: tuple[Column, T.DataType]) -> Column:
@@ -119,7 +137,7 @@ def key_fingerprint(*parts: tuple[Column, T.DataType]) -> Column:
 
 def digits_only(c: Column, min_len: int, max_len: int) -> Column:
     """True when the whole text is min_len..max_len ASCII digits (NULL gives False)."""
-    return F.coalesce(c.rlike(f"^[0-9]{{{min_len},{max_len}}}$") & ~c.contains("\n"), F.lit(False))
+    return F.coalesce(c.rlike(rf"^[0-9]{{{min_len},{max_len}}}\z"), F.lit(False))
 
 
 def identifier_to_decimal(c: Column, dtype: T.DataType) -> Column:

@@ -12,7 +12,6 @@ is a real difference.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,34 +208,22 @@ def estimate_row_diff_rate(
 ) -> DataFrame:
     """Estimate the row-difference count from a sample of identifier values.
 
-    An identifier value is sampled when a seeded hash of it falls below ``fraction`` —
-    the same decision on both sides and for every row of that value, so a sampled
-    identifier is compared whole; NULL identifiers hash as one value. Values holding at
-    least ``1 / fraction`` rows (over both sides) are not left to chance: they are
-    always compared, with weight 1, while sampled values weigh ``1 / fraction``. The
-    estimate stays unbiased, and one heavy value (such as the NULL or blank
-    identifier) can no longer swing it by a large factor. Finding heavy values needs
-    only the identifier column.
+    An identifier value is sampled when a seeded hash of it falls below ``fraction``: the
+    same decision on both sides and for every row of that value, so a sampled identifier is
+    compared whole and weighs ``1 / fraction``. Rows without an identifier (NULL or blank)
+    are one value that stands for many contacts; they are always compared, with weight 1.
+    The value alone decides, so both sides are filtered while they are scanned.
     """
     source, target = compared_pair(spark, data_dir)
     al = compare.align(source, target)
-    threshold = int(math.ceil(1.0 / fraction))
-    key = column(KEY)
-    # xxhash64 of (seed, key) mapped to [0, 1); NULL keys share one hash value.
-    h = F.xxhash64(F.lit(seed), F.coalesce(key, F.lit("\u0000null")))
-    sampled = (F.pmod(h, F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))) < F.lit(fraction)
-    keys = al.source.select(key).unionByName(al.target.select(key))
-    heavy = keys.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") >= threshold)
-    heavy = heavy.select(key.alias("__heavy_key"), F.lit(True).alias("__heavy"))
-    # Both sides tagged and unioned first, so the heavy-value set is joined once.
+    key = F.trim(F.coalesce(column(KEY).cast("string"), F.lit("")))
+    share = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    weight = F.when(key == "", F.lit(1.0)).when(share < fraction, F.lit(1.0 / fraction)).alias("__w")
     tagged = al.source.select("*", F.lit(1).alias(compare.NS), F.lit(0).alias(compare.NT)).unionByName(
         al.target.select("*", F.lit(0).alias(compare.NS), F.lit(1).alias(compare.NT))
     )
-    joined = tagged.join(heavy, key.eqNullSafe(F.col("__heavy_key")), "left")
-    is_heavy = F.coalesce(F.col("__heavy"), F.lit(False))
-    weight = F.when(is_heavy, F.lit(1.0)).otherwise(F.lit(1.0 / fraction)).alias("__w")
-    chosen = joined.where(is_heavy | sampled).select(*[column(c) for c in al.names], weight, compare.NS, compare.NT)
-    counts = chosen.groupBy(*[column(c) for c in al.names], "__w").agg(
+    chosen = tagged.where((key == "") | (share < fraction))
+    counts = chosen.groupBy(*[column(c) for c in al.names], weight).agg(
         F.sum(compare.NS).alias(compare.NS), F.sum(compare.NT).alias(compare.NT)
     )
     total = counts.agg(F.sum(F.abs(F.col(compare.NS) - F.col(compare.NT)) * F.col("__w")).alias("_d"))

@@ -26,8 +26,8 @@ from sparkrecon.sources.workspace import run_dir
 # Raw CSV lines
 
 # One CSV field: a quoted field (doubled quotes inside) or an unquoted one without
-# commas or quotes.
-CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# commas or quotes. Possessive repeats keep the stack flat however long a field is.
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def csv_line_pattern(n_fields: int) -> str:
@@ -62,11 +62,9 @@ def parse_csv_lines(
 
     A trailing carriage return is removed first. Line 1 of each file (the header,
     whatever its spelling) and empty lines are skipped. A line whose fields do not
-    number ``len(columns)`` or that holds an unclosed quote is malformed. Repeated
-    copies of one (file, line number) are identical rows and are kept once (a hash
-    aggregate on the three columns; no per-group buffer is needed).
+    number ``len(columns)`` or that holds an unclosed quote is malformed. Every row of
+    ``lines`` is one line; a row that occurs twice gives two rows.
     """
-    lines = lines.select(F.col(file_col), F.col(line_no_col), F.col(line_col)).distinct()
     text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     body = lines.select(F.col(file_col), F.col(line_no_col), F.col(line_col), text.alias("__text")).where(
         (F.col(line_no_col) != 1) & (F.col("__text") != F.lit(""))

@@ -58,13 +58,11 @@ def load_landing_days(
     ledger_path: str,
     load_time: str | None = None,
     user: str | None = None,
-    max_days: int | None = None,
     days_per_write: int | None = None,
 ) -> list:
     """Load every landing day not yet in the ledger; returns the days loaded this run.
 
-    ``max_days`` caps how many days one run takes (oldest first), so a long backlog
-    can be worked off over several runs. ``days_per_write`` groups days into writes
+    ``days_per_write`` groups days into writes
     (1 loads strictly one day at a time; None writes all pending days in one job, each
     still its own partition and ledger entry). Only the partitions of the days being
     loaded are replaced (a day left half-written by a stopped run); other days are
@@ -72,8 +70,6 @@ def load_landing_days(
     """
     done = {r["landing_date"] for r in read_ledger(spark, ledger_path).select("landing_date").collect()}
     days = sorted(r[0] for r in feed_df.select(landing_date(feed_df)).distinct().collect() if r[0] not in done)
-    if max_days is not None:
-        days = days[:max_days]
     step = days_per_write or max(len(days), 1)
     for i in range(0, len(days), step):
         _load_days(feed_df, days[i : i + step], raw_path, ledger_path, load_time, user)

@@ -5,9 +5,8 @@
 -- Rows without an identifier (NULL or blank) are not part of any layer.
 SELECT
   CASE
-    WHEN trim(identifier) RLIKE '^[0-9]+$'
+    WHEN trim(identifier) RLIKE r'^[0-9]+\z'
      AND length(trim(identifier)) <= 10
-     AND instr(identifier, char(10)) = 0
     THEN try_cast(trim(identifier) AS DECIMAL(10, 0))
   END AS identifier,
   upper(surname) AS surname,

@@ -54,7 +54,7 @@ def test_row_diff_estimate_within_ten_percent(spark, large_dir):
     source, target = cc.compared_pair(spark, large_dir)
     exact = compare.row_diff(source, target).summary.first()["failed_count"]
     assert exact > 20000
-    for seed in (1, 2, 3):
+    for seed in range(1, 21):
         row = cc.estimate_row_diff_rate(spark, large_dir, seed=seed).first()
         assert row["sample_fraction"] == 0.05
         assert abs(row["estimated_failed_count"] - exact) <= 0.1 * exact

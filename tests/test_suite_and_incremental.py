@@ -77,14 +77,17 @@ def test_suite_runs_every_check_on_a_small_pair(spark, scratch):
 def test_incremental_resume_loads_each_day_once(spark, odd_dir, scratch):
     df = feed(spark, odd_dir)
     raw, ledger = f"{scratch}/raw", f"{scratch}/ledger"
-    first = incremental.load_landing_days(spark, df, raw, ledger, "2026-07-01 02:00:00", "u", max_days=5)
+    day = incremental.landing_date(df)
+    days = sorted(r[0] for r in df.select(day).distinct().collect())
+    early, middle = df.where(day < days[5]), df.where(day < days[12])
+    first = incremental.load_landing_days(spark, early, raw, ledger, "2026-07-01 02:00:00", "u")
     assert len(first) == 5
     # A stop after the data write but before the ledger write: the same days come back.
     lost = incremental.read_ledger(spark, ledger).where(~F.col("landing_date").isin(first[:3]))
     lost.write.mode("overwrite").parquet(f"{scratch}/ledger_kept")
     kept = spark.read.parquet(f"{scratch}/ledger_kept")
     kept.write.mode("overwrite").parquet(ledger)
-    incremental.load_landing_days(spark, df, raw, ledger, "2026-07-01 02:00:00", "u", max_days=7, days_per_write=2)
+    incremental.load_landing_days(spark, middle, raw, ledger, "2026-07-01 02:00:00", "u", days_per_write=2)
     incremental.load_landing_days(spark, df, raw, ledger, "2026-07-01 02:00:00", "u")
     assert incremental.load_landing_days(spark, df, raw, ledger, "2026-07-01 02:00:00", "u") == []
     loaded = incremental.read_raw_batches(spark, raw).select(*layers.CONTACT_COLUMNS)
