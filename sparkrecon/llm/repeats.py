@@ -16,14 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrecon.llm.common import in_small_batches, stored
+from sparkrecon.llm.common import in_small_batches
 from sparkrecon.llm.suffixes import common_prefixes, suffix_array
 from sparkrecon.sources.tables import read_table
 
 #: Bytes of an anchor.
-GRAM = 64
-#: Anchors, repeated or not, that make up a shard.
-SHARD_ANCHORS = 12_000
+GRAM = 32
+#: Text, repeated or not, for each shard.
+SHARD_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACE = (1 << 26) - 1
@@ -94,8 +94,10 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
             out = {n: np.concatenate([f[k] for f in found]) for k, n in enumerate(("key", "first", "last"))}
             yield pd.DataFrame({"id": batch["id"].to_numpy()[at], "mark": batch["mark"].to_numpy()[at], **out})
 
-    filed = stored(docs.mapInPandas(find_anchors, f"{owner}, key long, first int, last int"), "anchors")
-    shards = max(1, filed.count() // SHARD_ANCHORS)
+    # Anchors are found once to count them and once to look them up: cheaper than keeping them.
+    filed = docs.mapInPandas(find_anchors, f"{owner}, key long, first int, last int")
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(1, total // SHARD_BYTES)
     shared = filed.groupBy("key").count().where("count > 1").select("key")
     wanted = (
         filed.join(shared, "key")
