@@ -148,16 +148,18 @@ def cut_out(text: str, spans: list, length: int) -> tuple[int, int, int, bytes]:
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``row`` (the document with all its columns) and its text without repeated passages.
+    """What is left of each text once all its repeated passages are gone.
 
-    Adds ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that are left. Every
-    byte that a repeated string covers goes, from all places where it stands; NULL texts are
-    empty. A cut may part a multi-byte character, so ``kept`` is binary.
+    Takes ``doc_id`` and ``text`` of ``docs`` and returns ``doc_id``, ``n_bytes``, ``n_removed``,
+    ``n_spans`` and ``kept``, the bytes that are left. Every byte that a repeated string
+    covers goes, from all places where it stands; NULL texts are empty. A cut may part a
+    multi-byte character, so ``kept`` is binary.
     """
     in_small_batches(docs.sparkSession)
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins use the same columns of the same rows, so texts are shuffled once.
     rows = rows.withColumn("mark", F.xxhash64("text"))
-    found = repeated_passages(rows.select("id", "mark", "text"), length)
+    found = repeated_passages(rows, length)
     found = found.select(F.col("id").alias("of_id"), F.col("mark").alias("of_mark"), "spans")
     joined = rows.join(found, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark")), "left")
 
@@ -166,12 +168,11 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         done = [cut_out(t, [] if s is None else s, length) for t, s in zip(texts, spans, strict=True)]
         return pd.DataFrame(done, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return joined.select("row", cut("text", "spans").alias("cut")).select("row", "cut.*")
+    return joined.select(F.col("id").alias("doc_id"), cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 200 bytes that repeat are gone."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return without_repeats(docs).select(
-        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    return without_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
