@@ -21,6 +21,7 @@ from sparkrecon.sources.tables import read_table
 
 #: Pages of one host that are aligned with each other.
 GROUP_PAGES = 32
+DEEPEST = 250
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -90,7 +91,8 @@ class Tree(HTMLParser):
             self._end(NO_NESTING[tag], frozenset(("ul", "ol", "dl", "table", "select")))
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
-        if tag not in VOID:
+        # Like browsers, read what nests deeper than any real page as if it did not.
+        if tag not in VOID and len(self.open) < DEEPEST:
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -122,6 +124,11 @@ class Slot:
         self.children = [Slot(kind, members) for kind, members in runs]
 
 
+    @property
+    def whole(self) -> str:
+        return "\n".join([self.text, *(c.whole for c in self.children)])
+
+
 def match(a: Slot, b: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
     """Simple tree matching: the most pairs of equal places that keep order and nesting."""
     if a.key != b.key:
@@ -139,7 +146,7 @@ def match(a: Slot, b: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
 
 def template_texts(trees: list[Node]) -> set[str]:
     """Texts that stand in the same place on more than half of at least three different pages."""
-    slots = {s.text + "".join(c.text for c in s.children): s for s in (Slot(("",), [t]) for t in trees)}
+    slots = {s.whole: s for s in (Slot(("",), [t]) for t in trees)}
     pages = list(slots.values())
     if len(pages) < 3:
         return set()
