@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from sparkrecon.plans import exports, nested
@@ -75,3 +77,34 @@ def test_invalid_documents_are_rejected_not_dropped(spark, small_dir):
     rejected_ids = {r.doc_id for r in parsed.rejected.select("doc_id").collect()}
     assert 10**9 in rejected_ids and 10**9 + 1 not in rejected_ids
     assert parsed.valid.where(F.col("doc_id") == 10**9 + 1).count() == 1
+
+
+#: Bodies made up for the test: (text, is one document, number of people).
+BODIES = [
+    ('{"people": [{"age": "30"}, {"age": 30.5}, {"age": 7}]}', True, 3),
+    ('  {"people": []}\n', True, 0),
+    ("{}", True, None),
+    ('{"people": [{}]} trailing', False, None),
+    ('{"people": [{}]}{"people": [{}]}', False, None),
+    ('{"people": [{}]},{"people": [{}]}', False, None),
+    ('[{"people": [{}]}]', False, None),
+    ('{"people": [{"age": 3', False, None),
+    ('"{"', False, None),
+    ("[]", False, None),
+    (" ", False, None),
+    ("", False, None),
+]
+
+
+def test_only_one_complete_object_is_a_document(spark, scratch):
+    for i, (body, _, _) in enumerate(BODIES):
+        folder = Path(scratch) / "docs" / f"doc_id={i}"
+        folder.mkdir(parents=True)
+        (folder / "body.json").write_text(body, encoding="utf-8")
+    got = {r.doc_id: (r.valid, r.people_count) for r in nested.json_document_summary(spark, f"{scratch}/docs").collect()}
+    # Spark's readers pass over files without a single byte.
+    assert got == {i: (ok, n) for i, (body, ok, n) in enumerate(BODIES) if body}
+    docs = spark.createDataFrame([(i, b) for i, (b, _, _) in enumerate(BODIES)] + [(99, None)], "doc_id int, body string")
+    parsed = nested.flatten_documents(docs)
+    assert sorted(r.age for r in parsed.valid.where("doc_id = 0").collect() if r.age is not None) == [7, 30]
+    assert {r.doc_id for r in parsed.rejected.collect()} == {i for i, b in enumerate(BODIES) if not b[1]} | {99}
