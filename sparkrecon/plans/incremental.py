@@ -4,7 +4,9 @@ an upsert of landed rows into a current-contact table.
 Exactly-once batches: each landing day is written as its own partition of the raw
 table with dynamic partition overwrite, and only then recorded in a ledger table. A
 run that stops between the two steps leaves the day unrecorded; the next run loads
-that day again and the overwrite replaces the partition instead of duplicating it.
+that day again and the overwrite replaces the partition instead of duplicating it. The
+ledger holds one entry a day with its number of landed rows; a day whose number has
+changed since, because rows came late, is loaded again whole.
 
 The upsert keeps, per key, the greatest (landed_at, source_file, contact values)
 struct. ``max`` is associative, commutative and idempotent, so merging batches in any
@@ -44,7 +46,8 @@ def batch_stats(feed_df: DataFrame) -> DataFrame:
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Days already loaded; an empty ledger when none was recorded yet."""
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+        return ledger.select("landing_date", "rows_landed", "rows_loaded", "batch_date")
     except Exception as err:  # the ledger folder does not exist before the first run
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], LEDGER_SCHEMA)
@@ -60,7 +63,7 @@ def load_landing_days(
     user: str | None = None,
     days_per_write: int | None = None,
 ) -> list:
-    """Load every landing day not yet in the ledger; returns the days loaded this run.
+    """Load every landing day that is new or has other rows than recorded; returns these days.
 
     ``days_per_write`` groups days into writes
     (1 loads strictly one day at a time; None writes all pending days in one job, each
@@ -68,8 +71,9 @@ def load_landing_days(
     loaded are replaced (a day left half-written by a stopped run); other days are
     untouched.
     """
-    done = {r["landing_date"] for r in read_ledger(spark, ledger_path).select("landing_date").collect()}
-    days = sorted(r[0] for r in feed_df.select(landing_date(feed_df)).distinct().collect() if r[0] not in done)
+    done = {r["landing_date"]: r["rows_landed"] for r in read_ledger(spark, ledger_path).collect()}
+    landed = batch_stats(feed_df).where("landing_date is not null").collect()
+    days = sorted(r["landing_date"] for r in landed if done.get(r["landing_date"]) != r["rows_landed"])
     step = days_per_write or max(len(days), 1)
     for i in range(0, len(days), step):
         _load_days(feed_df, days[i : i + step], raw_path, ledger_path, load_time, user)
@@ -89,7 +93,15 @@ def _load_days(feed_df: DataFrame, days: list, raw_path: str, ledger_path: str,
         .option("partitionOverwriteMode", "dynamic")
         .parquet(raw_path)
     )
-    batch_stats(batch).withColumn("batch_date", batch_date).write.mode("append").parquet(ledger_path)
+    (
+        batch_stats(batch)
+        .withColumn("batch_date", batch_date)
+        .repartition(1)
+        .write.partitionBy("landing_date")
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(ledger_path)
+    )
 
 
 def read_raw_batches(spark: SparkSession, raw_path: str) -> DataFrame:

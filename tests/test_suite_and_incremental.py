@@ -86,7 +86,7 @@ def test_incremental_resume_loads_each_day_once(spark, odd_dir, scratch):
     lost = incremental.read_ledger(spark, ledger).where(~F.col("landing_date").isin(first[:3]))
     lost.write.mode("overwrite").parquet(f"{scratch}/ledger_kept")
     kept = spark.read.parquet(f"{scratch}/ledger_kept")
-    kept.write.mode("overwrite").parquet(ledger)
+    kept.write.partitionBy("landing_date").mode("overwrite").parquet(ledger)
     incremental.load_landing_days(spark, middle, raw, ledger, "2026-07-01 02:00:00", "u", days_per_write=2)
     incremental.load_landing_days(spark, df, raw, ledger, "2026-07-01 02:00:00", "u")
     assert incremental.load_landing_days(spark, df, raw, ledger, "2026-07-01 02:00:00", "u") == []
@@ -97,6 +97,18 @@ def test_incremental_resume_loads_each_day_once(spark, odd_dir, scratch):
     assert days.where("count > 1").count() == 0
 
 
+def test_rows_that_land_late_on_a_recorded_day_are_loaded(spark, odd_dir, scratch):
+    df = feed(spark, odd_dir).where("landed_at is not null and identifier is not null")
+    day = df.select(incremental.landing_date(df)).first()[0]
+    late = df.where(incremental.landing_date(df) == day).limit(1)
+    raw, ledger = f"{scratch}/raw", f"{scratch}/ledger"
+    assert day in incremental.load_landing_days(spark, df, raw, ledger)
+    before = incremental.read_raw_batches(spark, raw).count()
+    assert incremental.load_landing_days(spark, df.unionAll(late), raw, ledger) == [day]
+    assert incremental.read_raw_batches(spark, raw).count() == before + 1
+    assert incremental.read_ledger(spark, ledger).where(F.col("landing_date") == day).count() == 1
+
+
 def test_merge_order_and_replays_do_not_matter(spark, odd_dir):
     df = feed(spark, odd_dir)
     once = incremental.merge_into_current(None, df)
