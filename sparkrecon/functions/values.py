@@ -30,6 +30,18 @@ def is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, NUMERIC_TYPES)
 
 
+def wider_number(a: T.DataType, b: T.DataType) -> T.DataType | None:
+    """The type that holds the numbers of both types (None: one is no number, or no type does)."""
+    if not (is_numeric(a) and is_numeric(b)):
+        return None
+    if isinstance(a, (T.FloatType, T.DoubleType)) or isinstance(b, (T.FloatType, T.DoubleType)):
+        return T.DoubleType()
+    digits = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+    sizes = [(t.precision - t.scale, t.scale) if isinstance(t, T.DecimalType) else (digits[type(t)], 0) for t in (a, b)]
+    whole, scale = (max(part) for part in zip(*sizes))
+    return T.DecimalType(whole + scale, scale) if whole + scale <= 38 else None
+
+
 def as_text(c: Column, dtype: T.DataType) -> Column:
     """Value as text for cross-type comparison.
 

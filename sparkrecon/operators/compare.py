@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkrecon.functions.names import by_lower_name, column, split_list
-from sparkrecon.functions.values import as_text
+from sparkrecon.functions.values import as_text, wider_number
 from sparkrecon.operators.results import CHECK_NAMES, CheckResult, Labels, result_records
 
 NS = "__ns"
@@ -42,9 +42,9 @@ def align(
     """Match columns of two sides and make their values comparable.
 
     ``by="name"`` matches lower-cased names; ``by="position"`` pairs columns in order
-    and uses the source's lower-cased names. Where the two types differ both values
-    become text (numbers as plain digits), so '007' and 7 stay different whether ANSI
-    mode is on or off. ``columns`` restricts the comparison to the named columns.
+    and uses the source's lower-cased names. Two different number types are compared in
+    a type that holds both, so 2 equals 2.0. Any other two types become text (numbers as
+    plain digits), so '007' and 7 stay different whether ANSI mode is on or off. ``columns`` restricts the comparison to the named columns.
     """
     if by == "name":
         s_map, t_map = by_lower_name(source), by_lower_name(target)
@@ -80,6 +80,9 @@ def align(
         if s_type == t_type:
             s_cols.append(column(s).alias(name))
             t_cols.append(column(t).alias(name))
+        elif wider := wider_number(s_type, t_type):
+            s_cols.append(column(s).cast(wider).alias(name))
+            t_cols.append(column(t).cast(wider).alias(name))
         else:
             s_cols.append(as_text(column(s), s_type).alias(name))
             t_cols.append(as_text(column(t), t_type).alias(name))
@@ -235,24 +238,22 @@ def row_diff(
     return CheckResult(summary, details)
 
 
-def _failing_rows(al: Aligned, keys: list[str]) -> DataFrame:
+def _failing_rows(al: Aligned, keys: list[str], on_both_sides: bool = False) -> DataFrame:
     """Distinct-row counts of every key that has a differing row.
 
     Rows with a NULL key part never fail, so they are filtered out before the side
-    counts; the filter reaches the scans and shrinks the shuffle.
+    counts; the filter reaches the scans and shrinks the shuffle. ``on_both_sides`` leaves
+    out keys that only one side has.
     """
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & column(k).isNotNull()
     counts = side_counts(Aligned(al.source.where(not_null), al.target.where(not_null), al.names))
-    return counts.join(_failing_keys(counts, keys), keys, "left_semi")
-
-
-def _failing_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & column(k).isNotNull()
-    return counts.where((F.col(NS) != F.col(NT)) & not_null).select(*[column(k) for k in keys]).distinct()
+    failing = F.max(F.col(NS) != F.col(NT))
+    if on_both_sides:
+        failing = failing & (F.max(NS) > 0) & (F.max(NT) > 0)
+    per_key = counts.groupBy(*[column(k) for k in keys]).agg(failing.alias("__failing"))
+    return counts.join(per_key.where("__failing").drop("__failing"), keys, "left_semi")
 
 
 def _cell_text(c: Column, dtype: T.DataType) -> Column:
@@ -267,6 +268,24 @@ def _cell_text(c: Column, dtype: T.DataType) -> Column:
     return as_text(c, dtype)
 
 
+def _value_counts(al: Aligned, keys: list[str]) -> DataFrame:
+    """Per failing key and non-key column: each value with its row count on either side."""
+    types = {f.name: f.dataType for f in al.source.schema.fields}
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), _cell_text(column(c), types[c]).alias("value"))
+        for c in al.names
+        if c not in keys
+    ]
+    none = F.array().cast("array<struct<column_name:string,value:string>>")
+    key_cols = [column(k) for k in keys]
+    rows = _failing_rows(al, keys, on_both_sides=True)
+    return (
+        rows.select(*key_cols, NS, NT, F.inline(F.array(*cells) if cells else none))
+        .groupBy(*key_cols, "column_name", "value")
+        .agg(F.sum(NS).alias(NS), F.sum(NT).alias(NT))
+    )
+
+
 def cell_diff(
     source: DataFrame,
     target: DataFrame,
@@ -292,33 +311,7 @@ def cell_diff(
     """
     key_names = [k.lower() for k in split_list(keys)]
     al = aligned or align(source, target, by=by)
-    rows = _failing_rows(al, key_names)
-    others = [c for c in al.names if c not in key_names]
-    out_schema = (
-        ", ".join(f"`{k}` {al.source.schema[k].dataType.simpleString()}" for k in key_names)
-        + ", column_name string, source_value string, target_value string"
-    )
-    if not others:
-        return source.sparkSession.createDataFrame([], out_schema)
-    s_schema = {f.name: f.dataType for f in al.source.schema.fields}
-    cells = rows.select(
-        *[column(k) for k in key_names],
-        F.col(NS),
-        F.col(NT),
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), _cell_text(column(c), s_schema[c]).alias("value"))
-                    for c in others
-                ]
-            )
-        ),
-    )
-    per_value = materialize(
-        cells.groupBy(*[column(k) for k in key_names], "column_name", "value").agg(
-            F.sum(NS).alias(NS), F.sum(NT).alias(NT)
-        )
-    )
+    per_value = materialize(_value_counts(al, key_names))
     src = per_value.where(F.col(NS) > 0).select(
         *[column(k) for k in key_names], "column_name", F.col("value").alias("source_value"), F.col(NS)
     )
@@ -338,13 +331,27 @@ def cell_diff(
     return repeat_rows(differing, F.col("__n")).drop("__n")
 
 
-def cell_diff_summary(cells: DataFrame, keys: str | Iterable[str]) -> DataFrame:
-    """Per column of a cell difference: differing cells and distinct keys affected."""
-    key_cols = [column(k.lower()) for k in split_list(keys)]
-    key = key_cols[0] if len(key_cols) == 1 else F.struct(*key_cols)
-    per_key = cells.groupBy("column_name", key.alias("__key")).agg(F.count(F.lit(1)).alias("__cells"))
-    return per_key.groupBy("column_name").agg(
-        F.sum("__cells").alias("differing_cells"), F.count(F.lit(1)).alias("keys_affected")
+def cell_diff_summary(
+    source: DataFrame, target: DataFrame, keys: str | Iterable[str], by: str = "name", aligned: Aligned | None = None
+) -> DataFrame:
+    """Per column: how many cells ``cell_diff`` lists, and for how many keys, without listing them.
+
+    A key with S source and T target rows has S x T pairs in each column; those that agree on a
+    value are S(v) x T(v), summed over the values both sides hold. So sums by value and by key
+    give the count, and a key with very many rows costs no more than its distinct values.
+    """
+    key_names = [k.lower() for k in split_list(keys)]
+    al = aligned or align(source, target, by=by)
+    key_cols = [column(k) for k in key_names]
+    per_key = (
+        _value_counts(al, key_names)
+        .groupBy(*key_cols, "column_name")
+        .agg((F.sum(NS) * F.sum(NT) - F.sum(F.col(NS) * F.col(NT))).alias("__cells"))
+    )
+    return (
+        per_key.where("__cells > 0")
+        .groupBy("column_name")
+        .agg(F.sum("__cells").alias("differing_cells"), F.count(F.lit(1)).alias("keys_affected"))
     )
 
 
@@ -383,7 +390,7 @@ def moved_records(
 
     Unmatched rows are the rows of the row difference. Output: distinct
     (``source_<key>``, ``target_<key>``) pairs; a NULL key differs from any value.
-    Each side is reduced to distinct values before the join on the other columns.
+    The counts already hold each row value once, so the join meets no repeats.
     """
     k = key.strip().lower()
     al = aligned or align(source, target, by=by)
@@ -393,8 +400,8 @@ def moved_records(
     unmatched_t = counts.where(F.col(NT) > F.col(NS)).select(*[column(c) for c in al.names])
     s_others = [column(c).alias(f"__o_{i}") for i, c in enumerate(others)]
     t_others = [column(c).alias(f"__p_{i}") for i, c in enumerate(others)]
-    s = unmatched_s.select(column(k).alias("__sk"), *s_others).distinct()
-    t = unmatched_t.select(column(k).alias("__tk"), *t_others).distinct()
+    s = unmatched_s.select(column(k).alias("__sk"), *s_others)
+    t = unmatched_t.select(column(k).alias("__tk"), *t_others)
     cond = [s[f"__o_{i}"].eqNullSafe(t[f"__p_{i}"]) for i in range(len(others))]
     joined = s.join(t, cond, "inner").where(~F.col("__sk").eqNullSafe(F.col("__tk")))
     return joined.select(F.col("__sk").alias(f"source_{k}"), F.col("__tk").alias(f"target_{k}")).distinct()

@@ -117,7 +117,7 @@ def check_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per compared column: differing cells and identifiers affected, feed against loaded."""
     source, target = compared_pair(spark, data_dir)
-    return compare.cell_diff_summary(compare.cell_diff(source, target, [KEY]), [KEY])
+    return compare.cell_diff_summary(source, target, [KEY])
 
 
 def rows_for_failed_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,3 +180,16 @@ def test_repeat_rows_exact_counts(spark):
     counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
     assert counts == {"b": 1, "c": 5, "e": 70000}
     assert out.columns == ["k", "n"]
+
+
+def test_numbers_of_different_types_compare_by_value(spark):
+    a = spark.sql("select 2 as n, cast(1.5 as decimal(3,2)) as d union all select 3, cast(1.25 as decimal(3,2))")
+    b = spark.sql("select 2.0D as n, cast(1.5 as decimal(9,4)) as d union all select 3.5D, cast(1.25 as decimal(9,4))")
+    assert {(r.n, r.side) for r in compare.row_diff(a, b).details.collect()} == {(3.0, "source"), (3.5, "target")}
+
+
+def test_cells_of_a_key_with_many_rows_are_counted_without_pairs(spark):
+    a = spark.range(100_000).selectExpr("1 as k", "id % 2 as v", "'x' as same")
+    b = spark.range(100_000).selectExpr("1 as k", "0L as v", "'x' as same")
+    got = [tuple(r) for r in compare.cell_diff_summary(a, b, ["k"]).collect()]
+    assert got == [("v", 50_000 * 100_000, 1)]
