@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrecon.functions.names import column, drop_columns
-from sparkrecon.functions.values import key_fingerprint
+from sparkrecon.functions.values import identifier_to_decimal, key_fingerprint
 from sparkrecon.operators import compare, quality
 from sparkrecon.operators.reshape import AUDIT_COLUMNS
+from sparkrecon.operators.results import CheckResult
 from sparkrecon.sources.tables import read_table
+from sparkrecon.sources.workspace import run_dir
 
 FEED = "contact_feed"
 LOADED = "contact_loaded"
@@ -58,8 +60,16 @@ def compared_pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return source, target
 
 
-def _rule_summary(summary: DataFrame) -> DataFrame:
-    return summary.select("column_name", "target_count", "failed_count", "status")
+def _offenders(spark: SparkSession, job: str, result: CheckResult) -> DataFrame:
+    """The offending keys or rows of a check; its result record goes to ``record`` in the run folder."""
+    result.summary.write.parquet(f"{run_dir(spark, job)}/record")
+    return result.details
+
+
+def _rule_counts(spark: SparkSession, job: str, result: CheckResult) -> DataFrame:
+    """The counts of a row rule; the offending rows go to ``offending_rows`` in the run folder."""
+    result.details.write.parquet(f"{run_dir(spark, job)}/offending_rows")
+    return result.summary.select("column_name", "target_count", "failed_count", "status")
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,42 +80,42 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded identifiers occurring in more than one row, with their occurrences."""
-    return quality.duplicate_keys(loaded(spark, data_dir), ["IDENTIFIER"]).details
+    return _offenders(spark, "duplicate_keys", quality.duplicate_keys(loaded(spark, data_dir), ["IDENTIFIER"]))
 
 
 def check_unique_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of IDENTIFIER and of EMAIL, each column checked alone."""
-    return quality.unique_columns(loaded(spark, data_dir), UNIQUE_COLUMNS).details
+    return _offenders(spark, "unique_columns", quality.unique_columns(loaded(spark, data_dir), UNIQUE_COLUMNS))
 
 
 def check_only_in_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier occurrences of the feed that the loaded layer lacks (bag difference)."""
     source, target = compared_pair(spark, data_dir)
-    return compare.key_presence(source, target, [KEY])[0].details
+    return _offenders(spark, "only_in_source", compare.only_in_source(source, target, [KEY]))
 
 
 def check_only_in_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier occurrences of the loaded layer that the feed lacks (bag difference)."""
     source, target = compared_pair(spark, data_dir)
-    return compare.key_presence(source, target, [KEY])[1].details
+    return _offenders(spark, "only_in_target", compare.only_in_target(source, target, [KEY]))
 
 
 def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, loaded rows whose name or city is NULL or a placeholder word."""
     r = quality.missing_values(loaded(spark, data_dir), MISSING_VALUE_COLUMNS, match="token")
-    return _rule_summary(r.summary)
+    return _rule_counts(spark, "missing_values", r)
 
 
 def check_missing_values_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same count with the substring rule (also flags text merely containing 'na')."""
     r = quality.missing_values(loaded(spark, data_dir), MISSING_VALUE_COLUMNS, match="contains")
-    return _rule_summary(r.summary)
+    return _rule_counts(spark, "missing_values_contains", r)
 
 
 def check_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole rows that differ between feed and loaded layer, with side and surplus."""
     source, target = compared_pair(spark, data_dir)
-    return compare.row_diff(source, target).details
+    return _offenders(spark, "row_diff", compare.row_diff(source, target))
 
 
 def check_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,29 +157,29 @@ def check_schema_against_declared(spark: SparkSession, data_dir: str) -> DataFra
 
 def check_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded surnames that do not start with an ASCII letter."""
-    return _rule_summary(quality.pattern_check(loaded(spark, data_dir), "SURNAME").summary)
+    return _rule_counts(spark, "pattern", quality.pattern_check(loaded(spark, data_dir), "SURNAME"))
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded birth months outside 190001..202212."""
     low, high = BIRTHMONTH_BOUNDS
-    return _rule_summary(quality.range_check(loaded(spark, data_dir), "BIRTHMONTH", low, high).summary)
+    return _rule_counts(spark, "range", quality.range_check(loaded(spark, data_dir), "BIRTHMONTH", low, high))
 
 
 def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed state codes outside the allowed list."""
-    return _rule_summary(quality.allowed_values_check(feed(spark, data_dir), "state", ALLOWED_STATES).summary)
+    return _rule_counts(spark, "allowed_values", quality.allowed_values_check(feed(spark, data_dir), "state", ALLOWED_STATES))
 
 
 def check_email_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded e-mail addresses that do not look like an address (NULL passes)."""
-    return _rule_summary(quality.pattern_check(loaded(spark, data_dir), "EMAIL", EMAIL_PATTERN).summary)
+    return _rule_counts(spark, "email_pattern", quality.pattern_check(loaded(spark, data_dir), "EMAIL", EMAIL_PATTERN))
 
 
 def check_loaded_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded current and previous state codes that are not USPS codes (exact case)."""
     r = quality.allowed_values_check(loaded(spark, data_dir), "STATE, STATE_PREV", US_POSTAL_CODES)
-    return _rule_summary(r.summary)
+    return _rule_counts(spark, "loaded_state_codes", r)
 
 
 def profile_loaded_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +199,28 @@ def reconcile_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.counts_by_value(feed(spark, data_dir), loaded(spark, data_dir), "state")
 
 
+def reconcile_nightly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per nightly load run: contacts landed the day before against contacts loaded.
+
+    Shows which nights lost, repeated or invented rows. Identifiers are compared as numbers
+    within a run, repeats counted; a night without a load misses all of its rows.
+    """
+    landed = feed(spark, data_dir).where(F.col(KEY).isNotNull())
+    night = F.date_format(F.date_add(F.to_date("landed_at"), 1), "yyyyMMdd")
+    number = identifier_to_decimal(F.col(KEY), landed.schema[KEY].dataType)
+    source = landed.select(night.alias("run_date"), number.alias(KEY))
+    target = loaded(spark, data_dir).select(F.substring("BATCH_DATE", 1, 8).alias("run_date"), F.col("IDENTIFIER").alias(KEY))
+    ahead = F.col(compare.NS) - F.col(compare.NT)
+    runs = compare.side_counts(compare.align(source, target)).groupBy("run_date").agg(
+        F.sum(compare.NS).alias("landed_rows"),
+        F.sum(compare.NT).alias("loaded_rows"),
+        F.sum(F.greatest(ahead, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-ahead, F.lit(0))).alias("surplus_rows"),
+    )
+    equal = (F.col("missing_rows") == 0) & (F.col("surplus_rows") == 0)
+    return runs.withColumn("status", F.when(equal, "PASS").otherwise("FAIL"))
+
+
 def key_fingerprint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A SHA-256 fingerprint per distinct (IDENTIFIER, EMAIL) key of the loaded layer."""
     df = loaded(spark, data_dir)

@@ -29,6 +29,7 @@ CASES = [
     (cc.check_email_pattern, "loaded_emails_not_addresses"),
     (cc.check_loaded_state_codes, "loaded_state_codes_not_postal"),
     (cc.profile_loaded_quality, "loaded_column_profile"),
+    (cc.reconcile_nightly_loads, "nightly_load_differences"),
     (cc.summarize_cell_diff, "feed_loaded_cell_difference_summary"),
     (cc.check_schema_against_declared, "loaded_schema_against_declared"),
 ]
@@ -58,3 +59,14 @@ def test_row_diff_estimate_within_ten_percent(spark, large_dir):
         row = cc.estimate_row_diff_rate(spark, large_dir, seed=seed).first()
         assert row["sample_fraction"] == 0.05
         assert abs(row["estimated_failed_count"] - exact) <= 0.1 * exact
+
+
+def test_checks_keep_their_other_half(spark, odd_dir, scratch, monkeypatch):
+    """Listed offenders come with a result record, counted rules with their offending rows."""
+    monkeypatch.setattr(cc, "run_dir", lambda _, job: f"{scratch}/{job}")
+    found = cc.check_duplicate_keys(spark, odd_dir).count()
+    assert [r.failed_count for r in spark.read.parquet(f"{scratch}/duplicate_keys/record").collect()] == [found]
+    failed = cc.check_range(spark, odd_dir).first().failed_count
+    rows = spark.read.parquet(f"{scratch}/range/offending_rows")
+    assert rows.count() == failed > 0
+    assert rows.where("BIRTHMONTH between 190001 and 202212").count() == 0
