@@ -24,7 +24,7 @@ from sparkrecon.sources.sinks import (
     write_results_csv,
 )
 from sparkrecon.sources.tables import read_table
-from sparkrecon.sources.workspace import run_dir
+from sparkrecon.sources.workspace import replace_table, run_dir
 
 # Parameters of the nightly load.
 NIGHTLY = layers.LoadParams(batch_id="20260701020000", load_time="2026-07-01 02:00:00", user="etl_nightly")
@@ -43,12 +43,6 @@ PAIR_CHECKS = (
 FEED_TO_RAW_CHECKS = PAIR_CHECKS + ("duplicate", "uniqueness_check")
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    path = f"{run_dir(spark, job)}/table"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.raw_layer(feed(spark, data_dir), NIGHTLY)
 
@@ -63,29 +57,29 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows with an identifier, stamped with the nightly batch; table replaced."""
-    return _write_and_read(spark, raw(spark, data_dir), "raw_layer")
+    return replace_table(raw(spark, data_dir), run_dir(spark, "raw_layer"), "raw_layer")
 
 
 def build_bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized bronze layer of the nightly load; table replaced."""
-    return _write_and_read(spark, bronze(spark, data_dir), "bronze_layer")
+    return replace_table(bronze(spark, data_dir), run_dir(spark, "bronze_layer"), "bronze_layer")
 
 
 def build_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current- and previous-address rows of every bronze contact, repeats removed."""
-    return _write_and_read(spark, silver(spark, data_dir), "silver_layer")
+    return replace_table(silver(spark, data_dir), run_dir(spark, "silver_layer"), "silver_layer")
 
 
 def load_contact_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write raw, bronze and silver (each replacing its table) and count each layer."""
     base = run_dir(spark, "contact_layers")
-    tables = layers.LayerTables(raw=f"{base}/raw", bronze=f"{base}/bronze", silver=f"{base}/silver")
-    layers.write_layers(spark, feed(spark, data_dir), NIGHTLY, tables, mode="overwrite")
+    # Each layer is built from the stored one before it.
+    raw_df = replace_table(raw(spark, data_dir), base, "raw_layer")
+    bronze_df = replace_table(layers.bronze_layer(raw_df, NIGHTLY), base, "bronze_layer")
+    silver_df = replace_table(layers.silver_layer(bronze_df, NIGHTLY), base, "silver_layer")
     counts = [
-        spark.read.parquet(path)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("layer"), "row_count")
-        for name, path in (("raw", tables.raw), ("bronze", tables.bronze), ("silver", tables.silver))
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("layer"), "row_count")
+        for name, df in (("raw", raw_df), ("bronze", bronze_df), ("silver", silver_df))
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 

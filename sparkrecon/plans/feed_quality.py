@@ -35,7 +35,7 @@ def csv_line_pattern(n_fields: int) -> str:
     return rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{{n_fields - 1}}}\z"
 
 
-def _field_value(token: Column) -> Column:
+def field_value(token: Column) -> Column:
     """Unquote one raw field: "" -> empty text, "a""b" -> a"b, unquoted empty -> NULL."""
     inner = F.substring(token, F.lit(2), F.length(token) - F.lit(2))
     return (
@@ -76,7 +76,7 @@ def parse_csv_lines(
     ).select(
         F.col(file_col),
         F.col(line_no_col),
-        *[_field_value(F.element_at("__tokens", i + 1)).alias(c) for i, c in enumerate(columns)],
+        *[field_value(F.element_at("__tokens", i + 1)).alias(c) for i, c in enumerate(columns)],
     )
     malformed = body.where(~ok).select(F.col(file_col), F.col(line_no_col), F.col(line_col))
     return ParsedLines(rows, malformed)

@@ -26,7 +26,7 @@ from sparkrecon.functions.values import digits_only, trim_spaces
 from sparkrecon.operators.reshape import audit_columns
 from sparkrecon.plans.contact_checks import feed
 from sparkrecon.plans.layers import CONTACT_COLUMNS, contact_columns, has_identifier
-from sparkrecon.sources.workspace import run_dir
+from sparkrecon.sources.workspace import replace_table, run_dir
 
 LEDGER_SCHEMA = "landing_date date, rows_landed bigint, rows_loaded bigint, batch_date string"
 
@@ -167,8 +167,14 @@ def merge_into_current(current: DataFrame | None, batch: DataFrame) -> DataFrame
     )
 
 
+def merge_into_table(batch: DataFrame, table: str) -> DataFrame:
+    """Merge landed rows into the stored current-contact ``table``, made if it is missing."""
+    spark = batch.sparkSession
+    current = spark.table(table) if spark.catalog.tableExists(table) else None
+    return replace_table(merge_into_current(current, batch), run_dir(spark, "current_contacts"), table)
+
+
 def merge_feed_into_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all landed rows into a new current-contact table and return it."""
-    path = f"{run_dir(spark, 'current_contacts')}/current"
-    merge_into_current(None, feed(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).drop("source_file")
+    landed = merge_into_current(None, feed(spark, data_dir))
+    return replace_table(landed, run_dir(spark, "current_contacts"), "current_contacts").drop("source_file")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +28,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/sparkrecon/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def replace_table(df: DataFrame, folder: str, table: str) -> DataFrame:
+    """Write ``df`` below the new ``folder`` and let the view ``table`` show it from now on.
+
+    The view changes in one step once all is written: a rerun replaces what the table held,
+    a failed run leaves it as it was, and ``df`` may itself read the table.
+    """
+    path = f"{folder}/{table}"
+    df.write.parquet(path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path}`")
+    return df.sparkSession.read.parquet(path)
