@@ -47,32 +47,27 @@ DIGIT_WORDS = (
 )
 DIGITS = {word: str(n) for line in DIGIT_WORDS for n, word in enumerate(line.split())}
 _WORD = "(?:" + "|".join(sorted(DIGITS, key=len, reverse=True)) + ")"
+_FIRST = "".join(sorted({word[0] for word in [*DIGITS, "plus"]}))
 _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
 _DOT = r"(?:dot|punto|punkt|point)"
 #: Endings that make "name at place dot com" an address without any brackets.
 _ENDING = r"(?:com|org|net|edu|gov|info|biz|io|co|eu|de|fr|es|uk|us|ch|at|it|nl|example|test)"
 _REST = rf"(?=(?:[\w-]+\s{_DOT}\s){{0,4}}{_ENDING}\b)"
 #: What may hide an identifier: spelled digits in a row, signs as words, and characters
-#: that imitate or separate others.
+#: that imitate or separate others. The looks ahead before the groups change no match: they
+#: pass over places where none can start, which are nearly all.
 DISGUISE = re.compile(
+    rf"\b(?=[{_FIRST}])(?=plus|{_WORD})"
     rf"(?P<digits>(?:\bplus[ -]?)?\b{_WORD}(?:[ -]?{_WORD}){{2,}}\b|(?<=[0-9] ){_WORD}\b|\b{_WORD}(?= [0-9])"
     rf"|\b{_WORD}(?:[ -]{_WORD})?(?=\sdot\s{_WORD}\b)|(?<=\sdot\s){_WORD}(?:[ -]{_WORD})?\b)"
-    rf"|(?P<at>{_OPEN}(?:at|@|arroba){_CLOSE}|&#64;|\s(?:at|arroba)\s(?=[\w-]+(?:\s?[\[({{<]|\.\w|\s{_DOT}\s)))"
-    rf"|(?P<dot>{_OPEN}(?:{_DOT}|\.){_CLOSE}|&#46;|(?<=\w)\s{_DOT}\s(?:{_REST}|(?=[0-9]|{_WORD}\b)))"
+    rf"|(?=[\s\[({{<&])(?=\s?[\[({{<&pad])(?:"
+    rf"(?P<at>{_OPEN}(?:at|@|arroba){_CLOSE}|&#64;|\s(?:at|arroba)\s(?=[\w-]+(?:\s?[\[({{<]|\.\w|\s{_DOT}\s)))"
+    rf"|(?P<dot>{_OPEN}(?:{_DOT}|\.){_CLOSE}|&#46;|(?<=\w)\s{_DOT}\s(?:{_REST}|(?=[0-9]|{_WORD}\b))))"
     r"|(?P<char>[Ͱ-ԯ！-～٠-٩۰-۹०-९\U0001d7ce-\U0001d7ff])"
     r"|(?P<gone>[\u00ad\u200b-\u200f\u2060\ufeff])",
     re.IGNORECASE,
 )
 _PART = re.compile(rf"plus|{_WORD}", re.IGNORECASE)
-#: Signs of a disguise that are quick to look for; texts without any are not rewritten.
-#: The French "un" is left out, as it says nothing and never stands alone in a number.
-_HINT_WORDS = [f" {word} " for word in DIGITS if word != "un"] + ["&#64;", "&#46;"]
-_HINT_WORDS += [f" {word} " for word in _DOT.strip("(?:)").split("|")]
-_HINT_SIGNS = re.compile(
-    r"[Ͱ-ԯ！-～٠-٩۰-۹०-९\U0001d7ce-\U0001d7ff\u00ad\u200b-\u200f\u2060\ufeff]"
-    rf"|[\[({{<]\s?(?:at|@|arroba|{_DOT}|\.)\s?[\])}}>]",
-    re.IGNORECASE,
-)
 
 
 def emails(text: str) -> list[Span]:
@@ -154,9 +149,6 @@ def reveal(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 def disguised(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of the identifiers that only show once disguises are undone."""
-    lower = text.lower()
-    if not (any(hint in lower for hint in _HINT_WORDS) or _HINT_SIGNS.search(text)):
-        return []
     clear, parts = reveal(text)
     if not parts:
         return []

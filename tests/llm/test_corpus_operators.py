@@ -188,6 +188,9 @@ def test_fingerprints(docs):
         ("call +1 (202) 555-0143 today", [("phone", "+1 (202) 555-0143")]),
         ("jоhn@exаmple.com", [("email", "jоhn@exаmple.com")]),
         ("host 192[.]168[.]1[.]1", [("ip", "192[.]168[.]1[.]1")]),
+        ("write to john at example.com today", [("email", "john at example.com")]),
+        ("plus-one-four-one-five-five-five-five-zero-one-two", [("phone", "plus-one-four-one-five-five-five-five-zero-one-two")]),
+        ("dial +1 415 555 01 two.", [("phone", "+1 415 555 01 two")]),
         ("we met at home dot the end", []),
         ("999.1.1.1 and 4539 1488 0343 6468", []),
     ],
