@@ -10,34 +10,75 @@ that the capacity bounds, however many documents there are) are packed first fit
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sparkrecon.llm.common import in_small_batches, stored
 from sparkrecon.sources.tables import read_table
 
-#: How byte-level vocabularies split a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Rests of at most this many tokens are not cut again.
 SHORT = 64
 
 
+class Encoder(dict):
+    """Token ids (little-endian unsigned 32-bit) of texts, by a byte-level tokenizer.
+
+    Such a tokenizer always starts a new token at a blank between two visible characters, so
+    the parts between these blanks have the ids that they have in the text. Most parts are
+    words that come again and again; the tokenizer sees them once.
+    """
+
+    BETWEEN = re.compile(r" (?<=\S )(?=\S)")
+    #: Parts to remember, and the longest of them.
+    MOST, LONGEST = 1 << 18, 64
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write each byte as one character.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def ids(self, text: str) -> np.ndarray:
+        # The call for batches is the faster one, as it leaves out the places of tokens.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, parts: list[str]) -> None:
+        ids = self.ids(" " + " ".join(parts))
+        ends = np.cumsum([len(part.encode()) + 1 for part in parts])
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+        data, start = ids.tobytes(), 0
+        for part, end in zip(parts, (4 * ends).tolist(), strict=True):
+            self[part] = data[start:end]
+            start = end
+
+    def encode(self, text: str) -> bytes:
+        first, *others = self.BETWEEN.split(text)
+        if len(self) > self.MOST:
+            self.clear()
+        if new := [part for part in dict.fromkeys(others) if part not in self]:
+            self.learn(new)
+        out = self.ids(first).tobytes() + b"".join(map(self.__getitem__, others))
+        for part in new:
+            if len(part) > self.LONGEST:
+                del self[part]
+        return out
+
+
 @lru_cache(maxsize=2)
-def load_ranks(path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary in a rank file (base64 token and id on each line)."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def load_encoder(path: str) -> Encoder:
+    """The tokenizer in a JSON file, loaded once in each Python process."""
+    return Encoder(path)
 
 
 def cut(tokens: int, capacity: int) -> list[int]:
@@ -50,21 +91,23 @@ def cut(tokens: int, capacity: int) -> list[int]:
     return pieces + [rest] * (rest > 0)
 
 
-def tokenized_pieces(docs: DataFrame, ranks: str, capacity: int = 1024, end: int = 0) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end: int = 0) -> DataFrame:
     """The pieces of every document (``doc_id``, ``text``) as token ids.
 
     Returns ``doc_id``, ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``doc_tokens``, and where the piece stands among those of its length: ``worker`` and
     ``nth``. The id ``end`` closes each document; a NULL or empty text is just that id.
-    ``ranks`` is the path of a vocabulary that every worker can read.
+    ``vocabulary`` is the path of a byte-level tokenizer's JSON file that every
+    worker can read.
     """
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, worker, seen = load_ranks(ranks).encode_ordinary, TaskContext.get().partitionId(), Counter()
+        encode, worker, seen = load_encoder(vocabulary).encode, TaskContext.get().partitionId(), Counter()
+        last = np.array([end], "<u4").tobytes()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encode(text or ""), end], "<u4").tobytes()
+                ids = encode(text or "") + last
                 at, total = 0, len(ids) // 4
                 for length in cut(total, capacity):
                     out.append((doc_id, at, length, ids[4 * at : 4 * (at + length)], total, worker, seen[length]))
@@ -96,7 +139,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     full = classes.groupBy("length").agg(F.sum("n").alias("n")).withColumn("full", F.floor(F.col("n") / fits))
     before = Window.orderBy("length").rowsBetween(Window.unboundedPreceding, -1)
     firsts = full.select("length", "full", F.coalesce(F.sum("full").over(before), F.lit(0)).alias("first"))
-    counted = placed.join(ahead.join(firsts, "length"), ["length", "worker"]).withColumn(
+    # A row for each length and worker: sent to all tasks, so the pieces stay where they are.
+    counted = placed.join(F.broadcast(ahead.join(firsts, "length")), ["length", "worker"]).withColumn(
         "nth", F.col("nth") + F.col("ahead")
     )
     bins = F.floor(F.col("nth") / fits)
@@ -124,12 +168,12 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     return whole.union(left.groupBy().applyInPandas(first_fit, schema))
 
 
-def packing_plan(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+def packing_plan(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 1024 tokens, with a checksum of its ids.
 
-    ``ranks`` defaults to the vocabulary ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
+    ``vocabulary`` defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
     """
-    pieces = tokenized_pieces(docs, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = tokenized_pieces(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sparkrecon.llm import extraction, fingerprints, mixing, neardup, packing, pii, quality, repeats, suffixes, topk, warc
 
@@ -130,9 +131,10 @@ def test_main_text():
 
 
 def test_packing_is_gapless(docs, rows):
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encode = packing.load_ranks(ranks).encode_ordinary
-    packed = packing.pack(packing.tokenized_pieces(docs, ranks, 128), 128).collect()
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(vocabulary)
+    encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    packed = packing.pack(packing.tokenized_pieces(docs, vocabulary, 128), 128).collect()
     sequences, texts = defaultdict(list), defaultdict(list)
     for p in packed:
         sequences[p["sequence_id"]].append((p["offset"], p["length"]))
@@ -144,6 +146,26 @@ def test_packing_is_gapless(docs, rows):
         assert [t for _, ids in sorted(texts[doc_id]) for t in ids] == [*encode(text or ""), 0]
 
 
+def test_ids_of_parts_are_those_of_the_text():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(4)
+    parts = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u180e", "\u200b", "\u0301", "a", "word", "É", "'s", "7", "!", "<|endoftext|>", "語"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+
+
+def test_packing_takes_marks_and_long_runs(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up texts: a document mark inside a text, and a very long run of blanks.
+    docs = spark.createDataFrame([(1, "a<|endoftext|>b"), (2, " " * 2_000_000)], "doc_id long, text string")
+    pieces = packing.tokenized_pieces(docs, vocabulary)
+    (short,) = pieces.where("doc_id = 1").collect()
+    assert np.frombuffer(short["ids"], "<u4").tolist() == [64, 50256, 65, 0]
+    assert pieces.where("doc_id = 2").agg(F.sum("length")).first()[0] == 2_000_001
+
+
 def test_suffix_arrays_match_sorting():
     rng = random.Random(3)
     for _ in range(300):
