@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkrecon.llm.common import in_small_batches, stored
 from sparkrecon.llm.mixing import mixed_documents
 from sparkrecon.llm.neardup import without_near_duplicates
-from sparkrecon.llm.packing import packing_plan
+from sparkrecon.llm.packing import packed_sequences
 from sparkrecon.llm.pii import mask_personal_data
 from sparkrecon.llm.quality import trained_on, with_score
 from sparkrecon.sources.tables import read_table
@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 1024 tokens."""
-    return packing_plan(docs)
+    """Training sequences of 1024 tokens: the ids of every piece of every document, and its place."""
+    return packed_sequences(docs)
 
 
 STAGES = [

@@ -168,15 +168,20 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     return whole.union(left.groupBy().applyInPandas(first_fit, schema))
 
 
-def packing_plan(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 1024 tokens, with a checksum of its ids.
+def default_vocabulary() -> str:
+    """The path of ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    ``vocabulary`` defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
+
+def packed_sequences(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """The token ids of each piece of ``docs`` and its place in sequences of 1024 tokens.
+
+    The pieces of one ``sequence_id``, by ``offset``, are a training sequence.
     """
-    pieces = tokenized_pieces(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(tokenized_pieces(docs, vocabulary or default_vocabulary()))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A packing plan for all documents."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """A packing plan for all documents: the place of each piece, with a checksum of its ids."""
+    pieces = tokenized_pieces(read_table(spark, data_dir, "documents"), default_vocabulary())
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sparkrecon.llm import extraction, fingerprints, mixing, neardup, packing, pii, quality, repeats, suffixes, topk, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, target string"
@@ -146,6 +147,13 @@ def test_packing_is_gapless(docs, rows):
         assert [t for _, ids in sorted(texts[doc_id]) for t in ids] == [*encode(text or ""), 0]
 
 
+def test_last_stage_returns_token_ids(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(packing.default_vocabulary())
+    packed = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in corpus_pipeline.pack_sequences(spark, docs, "").collect()}
+    assert packed == {1: [*tokenizer.encode("some words").ids, 0], 2: [0]}
+
+
 def test_ids_of_parts_are_those_of_the_text():
     encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(4)
