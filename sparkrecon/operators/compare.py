@@ -256,7 +256,7 @@ def _failing_rows(al: Aligned, keys: list[str], on_both_sides: bool = False) ->
     return counts.join(per_key.where("__failing").drop("__failing"), keys, "left_semi")
 
 
-def _cell_text(c: Column, dtype: T.DataType) -> Column:
+def cell_text(c: Column, dtype: T.DataType) -> Column:
     """A column's value as text for cell reporting, one-to-one with typed equality.
 
     -0.0 is folded into 0.0 (they are equal as numbers); nested values use JSON.
@@ -272,7 +272,7 @@ def _value_counts(al: Aligned, keys: list[str]) -> DataFrame:
     """Per failing key and non-key column: each value with its row count on either side."""
     types = {f.name: f.dataType for f in al.source.schema.fields}
     cells = [
-        F.struct(F.lit(c).alias("column_name"), _cell_text(column(c), types[c]).alias("value"))
+        F.struct(F.lit(c).alias("column_name"), cell_text(column(c), types[c]).alias("value"))
         for c in al.names
         if c not in keys
     ]
