@@ -103,7 +103,8 @@ def bound_literal(value, dtype: T.DataType) -> Column:
         number = Decimal("NaN")
     if not number.is_finite():
         raise ValueError(f"range bound {value!r} is no number")
-    return F.lit(float(number)) if isinstance(dtype, (T.FloatType, T.DoubleType)) else F.lit(number)
+    # A float column holds 0.1 less exactly than a double does, so bounds take the column's type.
+    return F.lit(float(number)).cast(dtype) if isinstance(dtype, (T.FloatType, T.DoubleType)) else F.lit(number)
 
 
 def fails_range(c: Column, dtype: T.DataType, low=None, high=None) -> Column:

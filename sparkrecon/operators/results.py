@@ -7,6 +7,7 @@ cells. Both are lazy DataFrames; nothing runs until the caller asks for rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -113,6 +114,52 @@ def result_records(
     )
 
 
+def records_of(
+    offenders: DataFrame,
+    check_name: str,
+    target: DataFrame,
+    source: DataFrame | None = None,
+    *,
+    failed: Column | int = 1,
+    label: str | None = None,
+    columns: Sequence[str] = (),
+) -> DataFrame:
+    """The result record that stored ``offenders`` add up to, so that a check computes them once.
+
+    ``failed`` is what each offender counts for. With ``columns`` there is a record for each of
+    these names, counted from the offenders that carry it as ``column_name``. The two sides are
+    only counted, which reads no column of a file.
+    """
+    side = lambda df, own, other: df.select(
+        F.lit(own).alias("_s"), F.lit(other).alias("_t"), F.lit(0).alias("_f"), F.lit(None).cast("string").alias("_c")
+    )
+    name = F.col("column_name") if columns else F.lit(label).cast("string")
+    rows = side(target, 0, 1).union(offenders.select(F.lit(0), F.lit(0), failed if isinstance(failed, Column) else F.lit(failed), name))
+    if source is not None:
+        rows = rows.union(side(source, 1, 0))
+    names = list(columns) or [label]
+    mine = [F.col("_c") == c if columns else F.lit(True) for c in names]
+    totals = rows.agg(
+        F.coalesce(F.sum("_s"), F.lit(0)).alias("_s"),
+        F.coalesce(F.sum("_t"), F.lit(0)).alias("_t"),
+        F.array(
+            *[
+                F.struct(F.lit(c).cast("string").alias("_c"), F.coalesce(F.sum(F.when(m, F.col("_f"))), F.lit(0)).alias("_f"))
+                for c, m in zip(names, mine, strict=True)
+            ]
+        ).alias("_found"),
+    )
+    return result_records(
+        totals.select("_s", "_t", F.inline("_found")),
+        check_name,
+        Labels(),
+        source_count=None if source is None else F.col("_s"),
+        target_count=F.col("_t"),
+        failed_count=F.col("_f"),
+        column_name=F.col("_c"),
+    )
+
+
 def union_results(frames: list[DataFrame]) -> DataFrame:
     if not frames:
         raise ValueError("no result records to combine")

@@ -12,15 +12,16 @@ is a real difference.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrecon.functions.names import column, drop_columns
+from sparkrecon.functions.names import column, drop_columns, resolve_all
 from sparkrecon.functions.values import identifier_to_decimal, key_fingerprint
 from sparkrecon.operators import compare, quality
 from sparkrecon.operators.reshape import AUDIT_COLUMNS
-from sparkrecon.operators.results import CheckResult
+from sparkrecon.operators.results import CHECK_NAMES, CheckResult, records_of
 from sparkrecon.sources.tables import read_table
 from sparkrecon.sources.workspace import run_dir
 
@@ -60,16 +61,25 @@ def compared_pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return source, target
 
 
-def _offenders(spark: SparkSession, job: str, result: CheckResult) -> DataFrame:
-    """The offending keys or rows of a check; its result record goes to ``record`` in the run folder."""
-    result.summary.write.parquet(f"{run_dir(spark, job)}/record")
-    return result.details
+def _stored(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
+    """``df`` written to ``offenders`` in a run folder, so that all that follows reads it from there."""
+    df.write.parquet(f"{folder}/offenders")
+    return spark.read.schema(df.schema).parquet(f"{folder}/offenders")
 
 
-def _rule_counts(spark: SparkSession, job: str, result: CheckResult) -> DataFrame:
-    """The counts of a row rule; the offending rows go to ``offending_rows`` in the run folder."""
-    result.details.write.parquet(f"{run_dir(spark, job)}/offending_rows")
-    return result.summary.select("column_name", "target_count", "failed_count", "status")
+def _offenders(spark: SparkSession, job: str, details: DataFrame, target: DataFrame, source=None, **counting) -> DataFrame:
+    """The offending keys or rows of check ``job``; its result record goes to ``record`` in the run folder."""
+    folder = run_dir(spark, job)
+    found = _stored(spark, folder, details)
+    records_of(found, CHECK_NAMES[job], target, source, **counting).write.parquet(f"{folder}/record")
+    return found
+
+
+def _rule_counts(spark: SparkSession, job: str, result: CheckResult, target: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The counts of a row rule for each column; the offending rows go to ``offenders`` in the run folder."""
+    found = _stored(spark, run_dir(spark, job), result.details)
+    records = records_of(found, job, target, columns=resolve_all(target, columns))
+    return records.select("column_name", "target_count", "failed_count", "status")
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,42 +90,51 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded identifiers occurring in more than one row, with their occurrences."""
-    return _offenders(spark, "duplicate_keys", quality.duplicate_keys(loaded(spark, data_dir), ["IDENTIFIER"]))
+    target = loaded(spark, data_dir)
+    details = quality.duplicate_keys(target, ["IDENTIFIER"]).details
+    return _offenders(spark, "duplicate_keys", details, target, label="IDENTIFIER")
 
 
 def check_unique_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of IDENTIFIER and of EMAIL, each column checked alone."""
-    return _offenders(spark, "unique_columns", quality.unique_columns(loaded(spark, data_dir), UNIQUE_COLUMNS))
+    target = loaded(spark, data_dir)
+    details = quality.unique_columns(target, UNIQUE_COLUMNS).details
+    return _offenders(spark, "unique_columns", details, target, columns=UNIQUE_COLUMNS)
 
 
 def check_only_in_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier occurrences of the feed that the loaded layer lacks (bag difference)."""
     source, target = compared_pair(spark, data_dir)
-    return _offenders(spark, "only_in_source", compare.only_in_source(source, target, [KEY]))
+    details = compare.only_in_source(source, target, [KEY]).details
+    return _offenders(spark, "only_in_source", details, target, source, failed=F.col("surplus"), label=KEY)
 
 
 def check_only_in_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier occurrences of the loaded layer that the feed lacks (bag difference)."""
     source, target = compared_pair(spark, data_dir)
-    return _offenders(spark, "only_in_target", compare.only_in_target(source, target, [KEY]))
+    details = compare.only_in_target(source, target, [KEY]).details
+    return _offenders(spark, "only_in_target", details, target, source, failed=F.col("surplus"), label=KEY)
 
 
 def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, loaded rows whose name or city is NULL or a placeholder word."""
-    r = quality.missing_values(loaded(spark, data_dir), MISSING_VALUE_COLUMNS, match="token")
-    return _rule_counts(spark, "missing_values", r)
+    target = loaded(spark, data_dir)
+    r = quality.missing_values(target, MISSING_VALUE_COLUMNS, match="token")
+    return _rule_counts(spark, "missing_values", r, target, MISSING_VALUE_COLUMNS)
 
 
 def check_missing_values_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same count with the substring rule (also flags text merely containing 'na')."""
-    r = quality.missing_values(loaded(spark, data_dir), MISSING_VALUE_COLUMNS, match="contains")
-    return _rule_counts(spark, "missing_values_contains", r)
+    target = loaded(spark, data_dir)
+    r = quality.missing_values(target, MISSING_VALUE_COLUMNS, match="contains")
+    return _rule_counts(spark, "missing_values_contains", r, target, MISSING_VALUE_COLUMNS)
 
 
 def check_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole rows that differ between feed and loaded layer, with side and surplus."""
     source, target = compared_pair(spark, data_dir)
-    return _offenders(spark, "row_diff", compare.row_diff(source, target))
+    details = compare.row_diff(source, target).details
+    return _offenders(spark, "row_diff", details, target, source, failed=F.col("surplus"), label=KEY)
 
 
 def check_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,29 +176,35 @@ def check_schema_against_declared(spark: SparkSession, data_dir: str) -> DataFra
 
 def check_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded surnames that do not start with an ASCII letter."""
-    return _rule_counts(spark, "pattern", quality.pattern_check(loaded(spark, data_dir), "SURNAME"))
+    target = loaded(spark, data_dir)
+    return _rule_counts(spark, "pattern", quality.pattern_check(target, "SURNAME"), target, ["SURNAME"])
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded birth months outside 190001..202212."""
-    low, high = BIRTHMONTH_BOUNDS
-    return _rule_counts(spark, "range", quality.range_check(loaded(spark, data_dir), "BIRTHMONTH", low, high))
+    target = loaded(spark, data_dir)
+    r = quality.range_check(target, "BIRTHMONTH", *BIRTHMONTH_BOUNDS)
+    return _rule_counts(spark, "range", r, target, ["BIRTHMONTH"])
 
 
 def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed state codes outside the allowed list."""
-    return _rule_counts(spark, "allowed_values", quality.allowed_values_check(feed(spark, data_dir), "state", ALLOWED_STATES))
+    target = feed(spark, data_dir)
+    r = quality.allowed_values_check(target, "state", ALLOWED_STATES)
+    return _rule_counts(spark, "allowed_values", r, target, ["state"])
 
 
 def check_email_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded e-mail addresses that do not look like an address (NULL passes)."""
-    return _rule_counts(spark, "email_pattern", quality.pattern_check(loaded(spark, data_dir), "EMAIL", EMAIL_PATTERN))
+    target = loaded(spark, data_dir)
+    return _rule_counts(spark, "email_pattern", quality.pattern_check(target, "EMAIL", EMAIL_PATTERN), target, ["EMAIL"])
 
 
 def check_loaded_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded current and previous state codes that are not USPS codes (exact case)."""
-    r = quality.allowed_values_check(loaded(spark, data_dir), "STATE, STATE_PREV", US_POSTAL_CODES)
-    return _rule_counts(spark, "loaded_state_codes", r)
+    target, columns = loaded(spark, data_dir), ["STATE", "STATE_PREV"]
+    r = quality.allowed_values_check(target, columns, US_POSTAL_CODES)
+    return _rule_counts(spark, "loaded_state_codes", r, target, columns)
 
 
 def profile_loaded_quality(spark: SparkSession, data_dir: str) -> DataFrame:

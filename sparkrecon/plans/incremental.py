@@ -17,6 +17,8 @@ lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,10 @@ from sparkrecon.functions.values import digits_only, trim_spaces
 from sparkrecon.operators.reshape import audit_columns
 from sparkrecon.plans.contact_checks import feed
 from sparkrecon.plans.layers import CONTACT_COLUMNS, contact_columns, has_identifier
-from sparkrecon.sources.workspace import replace_table, run_dir
+from sparkrecon.sources.workspace import dataset_key, lasting_dir, replace_table, run_dir
+
+#: Landing days of a backlog that one job writes; a stopped job repeats no more than these.
+BACKLOG_DAYS = 31
 
 LEDGER_SCHEMA = "landing_date date, rows_landed bigint, rows_loaded bigint, batch_date string"
 
@@ -81,7 +86,9 @@ def load_landing_days(
 
 
 def _load_days(feed_df: DataFrame, days: list, raw_path: str, ledger_path: str, load_time, user) -> None:
-    batch = feed_df.where(landing_date(feed_df).isin(days))
+    landed = column(resolve(feed_df, "landed_at"))
+    span = (landed >= F.lit(days[0])) & (landed < F.lit(days[-1] + dt.timedelta(days=1)))  # reaches the file scan
+    batch = feed_df.where(span & landing_date(feed_df).isin(days))
     kept = batch.where(has_identifier(batch)).select(
         *[column(c) for c in contact_columns(batch)], landing_date(batch).alias("landing_date")
     )
@@ -112,12 +119,20 @@ def read_raw_batches(spark: SparkSession, raw_path: str) -> DataFrame:
 
 
 def load_feed_files_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every landing day of the feed as its own batch; one row per loaded day."""
+    """Load every new landing day of the feed as a batch of its own; one row per loaded day.
+
+    A night brings one day; a backlog is written a month at a time, earliest days first.
+    The raw layer and the ledger of a dataset folder stay where they are, so the next run goes
+    on where this one stops. Days that are in the ledger with as many rows are not loaded again.
+    """
     from sparkrecon.plans.contact_load import NIGHTLY
 
-    base = run_dir(spark, "incremental_raw")
-    load_landing_days(spark, feed(spark, data_dir), f"{base}/raw", f"{base}/ledger", NIGHTLY.load_time, NIGHTLY.user)
-    return read_ledger(spark, f"{base}/ledger").select("landing_date", "rows_landed", "rows_loaded")
+    base, landed = lasting_dir(spark, "incremental_raw", data_dir), feed(spark, data_dir)
+    load_landing_days(
+        spark, landed, f"{base}/raw", f"{base}/ledger", NIGHTLY.load_time, NIGHTLY.user, days_per_write=BACKLOG_DAYS
+    )
+    days = landed.select(landing_date(landed).alias("landing_date")).distinct()
+    return read_ledger(spark, f"{base}/ledger").join(days, "landing_date").select("landing_date", "rows_landed", "rows_loaded")
 
 
 # --------------------------------------------------------------------------------
@@ -175,6 +190,8 @@ def merge_into_table(batch: DataFrame, table: str) -> DataFrame:
 
 
 def merge_feed_into_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all landed rows into a new current-contact table and return it."""
-    landed = merge_into_current(None, feed(spark, data_dir))
-    return replace_table(landed, run_dir(spark, "current_contacts"), "current_contacts").drop("source_file")
+    """Merge the landed rows into the current-contact table of this dataset folder and return it.
+
+    What earlier runs merged stays, also when the feed no longer holds it.
+    """
+    return merge_into_table(feed(spark, data_dir), f"current_contacts_{dataset_key(data_dir)}").drop("source_file")

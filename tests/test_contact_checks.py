@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkrecon.plans import contact_checks as cc
 from tests.bags import assert_same_bag, sql_text
@@ -66,7 +67,13 @@ def test_checks_keep_their_other_half(spark, odd_dir, scratch, monkeypatch):
     monkeypatch.setattr(cc, "run_dir", lambda _, job: f"{scratch}/{job}")
     found = cc.check_duplicate_keys(spark, odd_dir).count()
     assert [r.failed_count for r in spark.read.parquet(f"{scratch}/duplicate_keys/record").collect()] == [found]
+    surplus = cc.check_row_diff(spark, odd_dir).agg(F.sum("surplus")).first()[0]
+    (record,) = spark.read.parquet(f"{scratch}/row_diff/record").collect()
+    assert (record.failed_count, record.check_name, record.status) == (surplus, "data_compare", "FAIL")
+    assert record.source_count == cc.feed(spark, odd_dir).count()
+    cc.check_unique_columns(spark, odd_dir)
+    assert {r.column_name for r in spark.read.parquet(f"{scratch}/unique_columns/record").collect()} == {"IDENTIFIER", "EMAIL"}
     failed = cc.check_range(spark, odd_dir).first().failed_count
-    rows = spark.read.parquet(f"{scratch}/range/offending_rows")
+    rows = spark.read.parquet(f"{scratch}/range/offenders")
     assert rows.count() == failed > 0
     assert rows.where("BIRTHMONTH between 190001 and 202212").count() == 0

@@ -90,6 +90,8 @@ BODIES = [
     ('[{"people": [{}]}]', False, None),
     ('{"people": [{"age": 3', False, None),
     ('"{"', False, None),
+    ('{"people": []},0] more', False, None),
+    ('{"people": []},0]', False, None),
     ("[]", False, None),
     (" ", False, None),
     ("", False, None),

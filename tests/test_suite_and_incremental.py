@@ -109,6 +109,26 @@ def test_rows_that_land_late_on_a_recorded_day_are_loaded(spark, odd_dir, scratc
     assert incremental.read_ledger(spark, ledger).where(F.col("landing_date") == day).count() == 1
 
 
+def test_later_runs_go_on_from_earlier_ones(spark, odd_dir, scratch):
+    df = feed(spark, odd_dir).where("landed_at is not null")
+    middle = df.agg(F.percentile_approx(F.unix_micros(F.col("landed_at").cast("timestamp")), 0.5)).first()[0]
+    early = F.unix_micros(F.col("landed_at").cast("timestamp")) < middle
+    table = f"{scratch}/contact_feed.parquet"
+    for i, part in enumerate((df.where(early), df.where(~early), df)):
+        part.write.mode("overwrite").parquet(table)
+        spark.catalog.refreshByPath(table)
+        loaded = incremental.load_feed_files_incremental(spark, scratch)
+        current = incremental.merge_feed_into_current(spark, scratch)
+        assert loaded.agg(F.sum("rows_landed")).first()[0] == part.count()
+        if i == 1:
+            # Only the second half is in the feed now, but nothing of the first is lost.
+            assert current.exceptAll(incremental.merge_into_current(None, df).drop("source_file")).count() == 0
+            assert current.count() > incremental.merge_into_current(None, part).count()
+    base = incremental.lasting_dir(spark, "incremental_raw", scratch)
+    raw = incremental.read_raw_batches(spark, f"{base}/raw")
+    assert raw.count() == df.where(layers.has_identifier(df)).count()
+
+
 def test_merge_order_and_replays_do_not_matter(spark, odd_dir):
     df = feed(spark, odd_dir)
     once = incremental.merge_into_current(None, df)

@@ -28,6 +28,13 @@ def test_range_bounds_keep_their_decimals(spark):
         v.fails_range(F.col("n"), T.IntegerType(), "low", None)
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_inclusive_bounds_of_fractions(spark, kind):
+    df = spark.createDataFrame([(0.0,), (0.1,), (0.11,), (-0.1,)], f"n {kind}")
+    failed = [round(x, 2) for x in failing(df, v.fails_range(F.col("n"), df.schema["n"].dataType, 0, "0.1"))]
+    assert failed == [-0.1, 0.11]
+
+
 def test_identifier_is_digits_to_the_very_end(spark):
     texts = ["12345678", " 42 ", "12345678\r", "12345678\n", "12345678901", "1.5", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
