@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sparkrecon.llm import extraction, fingerprints, mixing, neardup, packing, pii, quality, repeats, suffixes, topk, warc
+from sparkrecon.llm import fingerprints, mixing, neardup, packing, pii, quality, repeats, suffixes, topk, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, target string"
 
@@ -123,12 +123,13 @@ def test_classifier_learns_and_takes_odd_rows(spark, docs):
     assert all(0 <= r["score"] <= 1 for r in quality.with_score(docs, model, ["n_chars"]).collect())
 
 
-def test_main_text():
-    # Invented pages: one with a marked article, four that share a template.
-    article = "<nav>menu</nav><article><h1>Title</h1><p><b>One<br>two &amp; <p>three<div class='comments'>me too</div></article><footer>end</footer>"
-    assert extraction.main_texts([article, None, ""]) == ["Title\n\nOne two &\n\nthree", "", ""]
-    pages = [f"<div><span>My site</span></div><div><p>text {i}</p></div>" for i in range(4)]
-    assert extraction.main_texts(pages) == [f"text {i}" for i in range(4)]
+def test_words_hash_alike_in_blocks(monkeypatch):
+    text = np.frombuffer(" ".join(["some", "words", "of", "any", "length" * 9] * 50).encode(), np.uint8)
+    whole = quality.word_hashes(text)
+    for size in (1, 7, 64):
+        monkeypatch.setattr(quality, "BLOCK_BYTES", size)
+        assert all((a == b).all() for a, b in zip(quality.word_hashes(text), whole, strict=True))
+    assert len(whole[0]) == 250 and len(np.unique(whole[0])) == 5 and len(quality.word_hashes(text[:0])[0]) == 0
 
 
 def test_packing_is_gapless(docs, rows):
@@ -154,7 +155,7 @@ def test_last_stage_returns_token_ids(spark):
     assert packed == {1: [*tokenizer.encode("some words").ids, 0], 2: [0]}
 
 
-def test_ids_of_parts_are_those_of_the_text():
+def test_both_encoders_give_the_same_ids():
     encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(4)
     parts = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u180e", "\u200b", "\u0301", "a", "word", "É", "'s", "7", "!", "<|endoftext|>", "語"]
@@ -162,6 +163,9 @@ def test_ids_of_parts_are_those_of_the_text():
         text = "".join(rng.choices(parts, k=rng.randrange(12)))
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+    assert encoder.fast is not None
+    encoder.fast = None
+    assert encoder.encode("a word") == np.array(encoder.tokenizer.encode("a word").ids, "<u4").tobytes()
 
 
 def test_packing_takes_marks_and_long_runs(spark):
