@@ -52,7 +52,7 @@ _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
 _DOT = r"(?:dot|punto|punkt|point)"
 #: Endings that make "name at place dot com" an address without any brackets.
 _ENDING = r"(?:com|org|net|edu|gov|info|biz|io|co|eu|de|fr|es|uk|us|ch|at|it|nl|example|test)"
-_REST = rf"(?=(?:[\w-]+\s{_DOT}\s){{0,4}}{_ENDING}\b)"
+_REST = rf"(?=[\w-]+\s{_DOT}\s|{_ENDING}\b)"
 #: What may hide an identifier: spelled digits in a row, signs as words, and characters
 #: that imitate or separate others. The looks ahead before the groups change no match: they
 #: pass over places where none can start, which are nearly all.
@@ -67,6 +67,14 @@ DISGUISE = re.compile(
     r"|(?P<gone>[\u00ad\u200b-\u200f\u2060\ufeff])",
     re.IGNORECASE,
 )
+#: "name at example.com" is an address after one of these words, or if the name looks like one;
+#: "look at example.com" is not.
+BARE_AT = re.compile(r"(?P<name>\S+)\s(?:at|arroba)\s[\w.-]+", re.IGNORECASE)
+ADDRESS_WORDS = re.compile(
+    r"\b(?:(?:e-?)?mails?|mailto|write|contact|reach|address|correo|escrib\w+|contact\w+|schreib\w+|kontakt\w*|adresse|courriel|"
+    r"écri\w+)\b[^.!?\n]*$",
+    re.IGNORECASE,
+)
 _PART = re.compile(rf"plus|{_WORD}", re.IGNORECASE)
 
 
@@ -174,10 +182,17 @@ def disguised(text: str) -> list[tuple[int, int, str]]:
                 start += 1
             while end > start and text[end - 1].isspace():
                 end -= 1
-            found.append((start, end, kind))
+            if kind != "email" or is_address(text, start, end):
+                found.append((start, end, kind))
     return found
 
 
+def is_address(text: str, start: int, end: int) -> bool:
+    """Whether a disguised e-mail address is more than a name of a site after the word "at"."""
+    bare = BARE_AT.fullmatch(text, start, end)
+    return not bare or bool(re.search("[0-9._+%-]", bare["name"]) or ADDRESS_WORDS.search(text, max(0, start - 60), start))
+
+
 def spans_of(text: str) -> list[dict]:
     base = plain(text)
     known = set(base)

@@ -226,6 +226,12 @@ def test_fingerprints(docs):
         ("plus-one-four-one-five-five-five-five-zero-one-two", [("phone", "plus-one-four-one-five-five-five-five-zero-one-two")]),
         ("dial +1 415 555 01 two.", [("phone", "+1 415 555 01 two")]),
         ("we met at home dot the end", []),
+        ("look at example.com for details", []),
+        ("I work at example.com", []),
+        ("Contact us. We are at example.com", []),
+        ("my mail: jane at example.com", [("email", "jane at example.com")]),
+        ("jane.doe7 at example.com", [("email", "jane.doe7 at example.com")]),
+        ("jo at a dot b dot c dot d dot e dot f dot g dot com", [("email", "jo at a dot b dot c dot d dot e dot f dot g dot com")]),
         ("999.1.1.1 and 4539 1488 0343 6468", []),
     ],
 )
