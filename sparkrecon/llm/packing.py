@@ -10,6 +10,7 @@ that the capacity bounds, however many documents there are) are packed first fit
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections import Counter
@@ -18,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,49 +32,55 @@ from sparkrecon.sources.tables import read_table
 SHORT = 64
 
 
-class Encoder(dict):
-    """Token ids (little-endian unsigned 32-bit) of texts, by a byte-level tokenizer.
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    Such a tokenizer always starts a new token at a blank between two visible characters, so
-    the parts between these blanks have the ids that they have in the text. Most parts are
-    words that come again and again; the tokenizer sees them once.
+#: A run of so much white space is more than the fast encoder can take.
+LONG_BLANK = 10_000
+
+
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, those from 256 on for all other bytes in turn.
     """
+    visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    BETWEEN = re.compile(r" (?<=\S )(?=\S)")
-    #: Parts to remember, and the longest of them.
-    MOST, LONGEST = 1 << 18, 64
+
+class Encoder:
+    """Token ids (little-endian unsigned 32-bit) of texts, by a byte-level tokenizer's JSON file.
+
+    ``tiktoken`` merges by rank and is several times as fast. It gives the same ids where the
+    file's merges come in the order of their ids; texts with one of the file's special tokens, or
+    with very long white space, go to ``tokenizers``, as do all texts if the file is different.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        # Byte-level vocabularies write each byte as one character.
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def ids(self, text: str) -> np.ndarray:
-        # The call for batches is the faster one, as it leaves out the places of tokens.
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, parts: list[str]) -> None:
-        ids = self.ids(" " + " ".join(parts))
-        ends = np.cumsum([len(part.encode()) + 1 for part in parts])
-        ends = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
-        data, start = ids.tobytes(), 0
-        for part, end in zip(parts, (4 * ends).tolist(), strict=True):
-            self[part] = data[start:end]
-            start = end
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        model, split = content["model"], content.get("pre_tokenizer") or {}
+        special = [token["content"] for token in content["added_tokens"]]
+        merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model.get("merges", [])]
+        places = [model["vocab"][m] for m in merged]
+        by_rank = model.get("type", "BPE") == "BPE" and places == sorted(places) and not content.get("normalizer")
+        usual = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+        self.fast = None
+        if merged and by_rank and usual:
+            byte = byte_characters()
+            ranks = {bytes(map(byte.get, token)): i for token, i in model["vocab"].items() if token not in special}
+            self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.long_blank = re.compile(rf"\s{{{LONG_BLANK}}}")
 
     def encode(self, text: str) -> bytes:
-        first, *others = self.BETWEEN.split(text)
-        if len(self) > self.MOST:
-            self.clear()
-        if new := [part for part in dict.fromkeys(others) if part not in self]:
-            self.learn(new)
-        out = self.ids(first).tobytes() + b"".join(map(self.__getitem__, others))
-        for part in new:
-            if len(part) > self.LONGEST:
-                del self[part]
-        return out
+        long_blank = len(text) >= LONG_BLANK and self.long_blank.search(text)
+        if self.fast is None or long_blank or self.special.search(text):
+            # The call for batches is the faster one, as it leaves out the places of tokens.
+            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
