@@ -15,7 +15,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -58,7 +58,7 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         model, split = content["model"], content.get("pre_tokenizer") or {}
@@ -75,6 +75,11 @@ class Encoder:
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.long_blank = re.compile(rf"\s{{{LONG_BLANK}}}")
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Loaded once a text needs it: few do, and it takes much memory."""
+        return Tokenizer.from_file(self.path)
+
     def encode(self, text: str) -> bytes:
         long_blank = len(text) >= LONG_BLANK and self.long_blank.search(text)
         if self.fast is None or long_blank or self.special.search(text):

@@ -8,6 +8,7 @@ pair of features. The pairs cost no more than the features, since the sum over a
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from sparkrecon.sources.tables import read_table
 #: Hashed words take the places from 0 on, statistics and metadata those after them.
 WORD_PLACES = 1 << 14
 STATISTICS = 12
+BLOCK_BYTES = 1 << 18
 #: An odd number and its inverse modulo 2**64: prefix sums then give any word's hash.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -41,7 +43,19 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and length of every word in UTF-8 bytes."""
+    """Hash and length of every word in UTF-8 bytes, found block by block to keep long texts small."""
+    blank, start, found = _IS[0][data], 0, []
+    while start < len(data) or not found:
+        end = min(start + BLOCK_BYTES, len(data))
+        # A block ends with the word that its last byte belongs to.
+        end = end + int(blank[end:].argmax()) if blank[end:].any() else len(data)
+        found.append(_block_hashes(data[start:end]))
+        start = end
+    hashes, lengths = zip(*found, strict=True)
+    return np.concatenate(hashes), np.concatenate(lengths)
+
+
+def _block_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     filled = np.concatenate(([False], ~_IS[0][data], [False]))
     edges = np.flatnonzero(filled[1:] != filled[:-1])
     starts, ends = edges[::2], edges[1::2]
@@ -58,7 +72,7 @@ def features(text: str | None, metadata: list[float]) -> tuple[np.ndarray, np.nd
     distinct, counts = np.unique(hashes, return_counts=True)
     words, total = len(hashes), max(len(cased), 1)
     shares = _IS @ (np.bincount(cased, minlength=256) / total)
-    lines, repeats = np.unique((text or "").split("\n"), return_counts=True)
+    repeats = Counter((text or "").split("\n"))
     shape = [
         1.0,
         *shares,
@@ -66,8 +80,8 @@ def features(text: str | None, metadata: list[float]) -> tuple[np.ndarray, np.nd
         lengths.mean() / 10 if words else 0,
         len(distinct) / max(words, 1),
         np.square(counts / max(words, 1)).sum(),
-        repeats.max() / repeats.sum(),
-        np.log1p(len(lines)) / 10,
+        max(repeats.values()) / repeats.total(),
+        np.log1p(len(repeats)) / 10,
     ]
     weights = np.log1p(counts)
     weights /= max(np.sqrt(np.square(weights).sum()), 1e-9)
