@@ -47,5 +47,10 @@ def mask_contacts_for_test(spark: SparkSession, data_dir: str, key: bytes | None
 
     Without a ``key`` each run draws one and forgets it, so that nobody can undo the masking.
     """
-    copy = masked_contacts(loaded(spark, data_dir), key or secrets.token_bytes(32))
+    contacts = loaded(spark, data_dir)
+    # Masking costs far more than moving a row, and a small file would be masked by one task.
+    cores = spark.sparkContext.defaultParallelism
+    if len(contacts.inputFiles()) < cores:
+        contacts = contacts.repartition(4 * cores)
+    copy = masked_contacts(contacts, key or secrets.token_bytes(32))
     return replace_table(copy, run_dir(spark, "mask_contacts"), "contacts_for_test")
