@@ -21,7 +21,7 @@ from sparkrecon.functions.values import MISSING_TOKENS, is_string
 
 #: Words that stand for no value. They stay, and no real value becomes one.
 PLACEHOLDERS = frozenset((*MISSING_TOKENS, "N/A"))
-_ROUNDS = 6
+_ROUNDS = 4
 _NUMBER = re.compile(r"( *[+-]?0*)([0-9]*) *")
 _MONTH = re.compile(r"( *[0-9]{4}-?)([0-9]{1,2})( *)")
 _LARGEST = {T.ByteType: 2**7 - 1, T.ShortType: 2**15 - 1, T.IntegerType: 2**31 - 1, T.LongType: 2**63 - 1}
@@ -55,15 +55,13 @@ class Masker:
 
     def _stir(self, places: list[int], sizes: list[int], back: bool = False) -> list[int]:
         """A keyed permutation of all lists of ``places``: each half in turn is moved by a hash of the other."""
-        halves = [places[::2], places[1::2]]
+        halves, widths = [places[::2], places[1::2]], [sizes[::2], sizes[1::2]]
+        told = self.secret + bytes(sizes)
         for step in reversed(range(_ROUNDS)) if back else range(_ROUNDS):
             side = step % 2
-            told = repr((step, sizes, halves[1 - side])).encode()
-            moves = shake_256(self.secret + told).digest(2 * len(halves[side]))
-            halves[side] = [
-                (p + (-1 if back else 1) * int.from_bytes(moves[2 * i : 2 * i + 2])) % n
-                for i, (p, n) in enumerate(zip(halves[side], sizes[side::2], strict=True))
-            ]
+            moves = shake_256(told + bytes((step, *halves[1 - side]))).digest(len(halves[side]))
+            moved = zip(halves[side], moves, widths[side], strict=True)
+            halves[side] = [(p - m) % n for p, m, n in moved] if back else [(p + m) % n for p, m, n in moved]
         places = places.copy()
         places[::2], places[1::2] = halves
         return places
