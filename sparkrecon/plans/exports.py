@@ -1,17 +1,19 @@
 """File round trips: write a table in a format, read it back, confirm nothing changed.
 
 Each job writes under a fresh run folder of the shared folder. Equality is checked as
-a bag with the side-count plan of the row difference (one shuffle, NULL equal to
-NULL), so a format that drops NULLs, trims blanks, rounds decimals or truncates
-timestamps shows up as a non-zero difference.
+a bag (NULL equal to NULL), so a format that drops NULLs, trims blanks, rounds decimals
+or truncates timestamps shows up as a difference.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkrecon.functions.names import column
 from sparkrecon.operators import compare
 from sparkrecon.plans.contact_checks import DECLARED, LOADED_SCHEMA_NAME, feed, loaded
 from sparkrecon.plans.contact_load import bronze
@@ -73,15 +75,26 @@ def bag_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
+def bag_checksum(df: DataFrame) -> DataFrame:
+    """One row: ``row_count``, and two sums of 64-bit row hashes that don't depend on row order.
+
+    Tables with the same columns and the same checksum hold the same rows equally often, NULL
+    equal to NULL: a difference would have to cancel out in 128 bits.
+    """
+    values = [v for c in df.columns for v in (column(c).isNull(), column(c))]
+    hashes = [F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)") for seed in (1, 2)]
+    sums = [F.coalesce(F.sum(h), F.lit(0).cast("decimal(30,0)")).alias(f"sum_{i}") for i, h in enumerate(hashes, 1)]
+    return df.agg(F.count("*").alias("row_count"), *sums)
+
+
 def export_layer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bronze layer in five formats; confirm each reads back identical.
 
     The bronze layer is written once as Parquet first, and every export is made from
     that table, so the comparison sees exactly the rows that were exported. The five
-    writes are independent jobs and are submitted together. All five read-backs are
-    then checked against the original in one aggregate: the original and every
-    read-back are tagged and unioned, grouped by row value, and counted per tag, so
-    one shuffle answers all five bag comparisons.
+    writes are independent jobs and are submitted together. The original and all five
+    read-backs are then reduced to their row counts and checksums in one pass, so no row
+    is sent from task to task.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -91,31 +104,18 @@ def export_layer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     table = spark.read.parquet(bronze_path)
     with ThreadPoolExecutor(max_workers=len(EXPORT_FORMATS)) as pool:
         list(pool.map(lambda fmt: write_files(table, fmt, f"{base}/{fmt}"), EXPORT_FORMATS))
-    tag = "__copy"
-    parts = [table.withColumn(tag, F.lit(0))]
-    for i, fmt in enumerate(EXPORT_FORMATS, start=1):
+    written = bag_checksum(table).select(F.struct("*").alias("written"))
+    copies = []
+    for fmt in EXPORT_FORMATS:
         back = read_files(spark, fmt, f"{base}/{fmt}", schema=table.schema, multiline_json=False)
-        parts.append(back.select(*table.columns).withColumn(tag, F.lit(i)))
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
-    counts = tagged.groupBy(*table.columns).agg(
-        *[F.count_if(F.col(tag) == i).alias(f"__n{i}") for i in range(len(EXPORT_FORMATS) + 1)]
-    )
-    totals = counts.agg(
-        *[F.coalesce(F.sum(f"__n{i}"), F.lit(0)).alias(f"__rows{i}") for i in range(len(EXPORT_FORMATS) + 1)],
-        *[
-            F.coalesce(F.sum(F.abs(F.col("__n0") - F.col(f"__n{i}"))), F.lit(0)).alias(f"__diff{i}")
-            for i in range(1, len(EXPORT_FORMATS) + 1)
-        ],
-    )
-    rows = [
-        F.struct(
-            F.lit(fmt).alias("format"),
-            F.col("__rows0").alias("rows_written"),
-            F.col(f"__rows{i}").alias("rows_read"),
-            ((F.col(f"__diff{i}") == 0) & (F.col("__rows0") == F.col(f"__rows{i}"))).alias("equal"),
+        copies.append(bag_checksum(back.select(*table.columns)).select(F.lit(fmt).alias("format"), F.struct("*").alias("read")))
+    return (
+        reduce(DataFrame.unionByName, copies)
+        .crossJoin(F.broadcast(written))
+        .select(
+            "format",
+            F.col("written.row_count").alias("rows_written"),
+            F.col("read.row_count").alias("rows_read"),
+            (F.col("written") == F.col("read")).alias("equal"),
         )
-        for i, fmt in enumerate(EXPORT_FORMATS, start=1)
-    ]
-    return totals.select(F.inline(F.array(*rows)))
+    )

@@ -30,6 +30,21 @@ def test_job_matches_sql(spark, request, job, sql, which):
     assert_same_bag(job(spark, data_dir), data_dir, sql_text(sql))
 
 
+def test_exports_are_compared_without_sending_rows(spark, small_dir, capsys):
+    exports.export_layer_files(spark, small_dir).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_checksum_tells_tables_apart(spark):
+    def checksum(*rows):
+        return exports.bag_checksum(spark.createDataFrame(rows, "a string, b string")).first()
+
+    rows = [("x", None), ("x", None), ("", "x"), ("y", "z")]
+    assert checksum(*rows) == checksum(*reversed(rows))
+    others = [[], rows[1:], [*rows, rows[0]], [*rows[1:], rows[3]], [(None, "x"), *rows[1:]], [(b, a) for a, b in rows]]
+    assert len({checksum(*other) for other in (rows, *others)}) == 1 + len(others)
+
+
 def test_flatten_nested_row_law(spark, odd_dir):
     """rows per household = max(1, notes) x sum over members (or 1) of max(1, tags)."""
     from pyspark.sql import functions as F
