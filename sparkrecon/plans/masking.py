@@ -33,6 +33,10 @@ KINDS = {
 }
 
 
+#: Masking costs far more than moving a row, so rows are dealt out in portions of this size.
+ROWS_PER_TASK = 50_000
+
+
 def masked_contacts(contacts: DataFrame, key: bytes) -> DataFrame:
     """``contacts`` with every column of ``KINDS`` masked under ``key``; other columns stay.
 
@@ -48,9 +52,7 @@ def mask_contacts_for_test(spark: SparkSession, data_dir: str, key: bytes | None
     Without a ``key`` each run draws one and forgets it, so that nobody can undo the masking.
     """
     contacts = loaded(spark, data_dir)
-    # Masking costs far more than moving a row, and a small file would be masked by one task.
-    cores = spark.sparkContext.defaultParallelism
-    if len(contacts.inputFiles()) < cores:
-        contacts = contacts.repartition(4 * cores)
+    tasks = max(4 * spark.sparkContext.defaultParallelism, contacts.count() // ROWS_PER_TASK)
+    contacts = contacts.repartition(tasks)
     copy = masked_contacts(contacts, key or secrets.token_bytes(32))
     return replace_table(copy, run_dir(spark, "mask_contacts"), "contacts_for_test")

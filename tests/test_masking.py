@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkrecon.functions.masking import Masker
 from sparkrecon.operators.quality import missing_values, pattern_check
+from sparkrecon.plans import masking
 from sparkrecon.plans.contact_checks import EMAIL_PATTERN, feed, loaded
 from sparkrecon.plans.masking import KINDS, mask_contacts_for_test, masked_contacts
 
@@ -67,6 +68,12 @@ def test_copies_behave_like_the_contacts(spark, request, which):
         assert Counter(check(before).summary.collect()) == Counter(check(after).summary.collect())
 
 
+def test_larger_tables_are_masked_by_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(masking, "ROWS_PER_TASK", 10)
+    rows = loaded(spark, small_dir).count()
+    assert rows > 500 and len(mask_contacts_for_test(spark, small_dir, KEY).inputFiles()) == rows // 10
+
+
 def test_no_person_remains(spark, medium_dir):
     contacts = loaded(spark, medium_dir)
     names = ["SURNAME", "EMAIL", "PHONE", "IDENTIFIER"]
