@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkrecon.operators.compare import align
 from sparkrecon.operators.keys import smallest_keys
 from sparkrecon.plans.contact_checks import compared_pair
-from sparkrecon.sources.workspace import shared_dir
 
 
 def find_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest column sets that identify contacts both in the feed and in the loaded layer."""
-    shared_dir(spark)
     return smallest_keys(align(*compared_pair(spark, data_dir)))

@@ -7,6 +7,7 @@ from itertools import combinations
 import duckdb
 import pytest
 
+from sparkrecon.operators import keys
 from sparkrecon.operators.compare import align
 from sparkrecon.operators.keys import smallest_keys
 from sparkrecon.plans.contact_checks import compared_pair
@@ -49,3 +50,21 @@ def test_three_columns_and_nulls(spark):
 def test_empty_tables(spark):
     df = spark.createDataFrame([], "a string, b string")
     assert sorted(map(tuple, smallest_keys(align(df, df)).collect())) == [("a", 1, 0, 0), ("b", 1, 0, 0)]
+
+
+def test_values_are_counted_over_many_small_groups(spark, monkeypatch):
+    """What is exchanged are blocks of short hashes; equal values always end in one group."""
+    monkeypatch.setattr(keys, "GROUP_ROWS", 20)
+    rows = [(str(i // 2), str(i % 5), i % 3 != 0, i % 3 != 1) for i in range(300)]
+    df = spark.createDataFrame(rows, f"a string, b string, {keys.SIDES[0]} boolean, {keys.SIDES[1]} boolean")
+    sets = [(0,), (1,), (0, 1)]
+    want = set()
+    for n, members in enumerate(sets):
+        counts = []
+        for side in (2, 3):
+            values = [tuple(r[i] for i in members) for r in rows if r[side]]
+            counts.append(sum(values.count(v) > 1 for v in values))
+        want.add((n, *counts))
+    found = keys._ambiguous_rows(df, ["a", "b"], sets, len(rows))
+    assert set(map(tuple, found.collect())) == want
+    assert "block#" in found._jdf.queryExecution().optimizedPlan().toString()
