@@ -3,60 +3,83 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkrecon.functions.names import column
-from sparkrecon.functions.values import is_missing, key_fingerprint
+from sparkrecon.functions.values import is_missing
 
 #: Possible partners of a row, on average, from which a group of rows is divided further.
 PARTNERS = 100
 
 
-def _group_key(df: DataFrame, columns: Sequence[str], *labels: str) -> Column:
-    parts = [(column(c), df.schema[c].dataType) for c in columns]
-    return key_fingerprint(*[(F.lit(label), T.StringType()) for label in labels], *parts)
+def _real(df: DataFrame, rule: Sequence[str], side: str = "") -> Column:
+    """Whether all columns of ``rule`` hold real values."""
+    return reduce(and_, [~is_missing(F.col(f"{side}`{c}`"), df.schema[c].dataType) for c in rule])
 
 
-def candidate_links(source: DataFrame, target: DataFrame, columns: Sequence[str], rules: Sequence[Sequence[str]], least: int) -> DataFrame:
+def candidate_links(
+    source: DataFrame, target: DataFrame, columns: Sequence[str], rules: Sequence[Sequence[str]], least: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """Pairs of rows that fulfil a rule and have at least ``least`` equal columns.
 
     Both sides have ``row`` (a unique number), ``left`` (how often the row may be paired) and
     the text ``columns``. A rule names columns that must be equal and hold real values; NULL
-    equals NULL in all others. Returns distinct ``s``, ``t``, ``s_left``, ``t_left``, ``equal``.
+    equals NULL in all others. Returns distinct ``s``, ``t``, ``s_left``, ``t_left``, ``equal``,
+    ``changes`` (name, source and target value of each unequal column), and the columns of
+    ``keep`` from both sides, with ``source_`` and ``target_`` before their names.
+
+    Rows first meet as short hashes of their values, which are equal wherever the values are.
+    Only pairs with enough equal hashes fetch their values, and these decide.
 
     A value that very many rows share doesn't bring all of them together: at most ``u`` columns
     of a pair are unequal, so of ``u + 1`` sets of columns at least one is equal throughout.
     Large groups are divided by each of these sets in turn, which loses no pair.
     """
     unequal = len(columns) - least
+    hashes = [F.xxhash64(column(c)).bitwiseAND(0x7FFF).cast("smallint").alias(c) for c in columns]
     sides = []
     for df in (source, target):
-        groups = []
-        for n, rule in enumerate(rules):
-            real = F.lit(True)
-            for c in rule:
-                real = real & ~is_missing(column(c), df.schema[c].dataType)
-            others = [c for c in columns if c not in rule]
-            sets = [others[i :: unequal + 1] for i in range(unequal + 1)] if len(others) > unequal else []
-            finer = [_group_key(df, [*rule, *part], str(n), str(i)) for i, part in enumerate(sets)]
-            groups.append(F.when(real, F.struct(_group_key(df, rule, str(n)).alias("key"), F.array(*finer).alias("finer"))))
-        sides.append(df.select("row", "left", *map(column, columns), F.inline(F.array_compact(F.array(*groups)))))
+        keys = [
+            F.when(_real(df, rule), F.struct(F.lit(n).alias("rule"), F.xxhash64(F.lit(n), *map(column, rule)).alias("key")))
+            for n, rule in enumerate(rules)
+        ]
+        sides.append(df.select("row", *hashes, F.inline(F.array_compact(F.array(*keys)))))
 
     tagged = [df.select("key", F.lit(s).alias("ns"), F.lit(1 - s).alias("nt")) for df, s in zip(sides, (1, 0), strict=True)]
     sizes = tagged[0].unionByName(tagged[1]).groupBy("key").agg(F.sum("ns").alias("ns"), F.sum("nt").alias("nt"))
-    both = (F.col("ns") > 0) & (F.col("nt") > 0)
-    large = F.col("ns") * F.col("nt") > PARTNERS * (F.col("ns") + F.col("nt"))
-    sizes = sizes.where(both).select("key", large.alias("large"))
-    keys = F.when(F.col("large") & (F.size("finer") > 0), F.col("finer")).otherwise(F.array("key"))
-    s, t = (df.join(sizes, "key").withColumn("key", F.explode(keys)).drop("finer", "large").alias(a) for df, a in zip(sides, "st", strict=True))
-    equal = sum((F.col(f"s.`{c}`").eqNullSafe(F.col(f"t.`{c}`")).cast("int") for c in columns), F.lit(0))
-    pairs = s.join(t, F.col("s.key") == F.col("t.key")).select(
-        F.col("s.row").alias("s"), F.col("t.row").alias("t"), F.col("s.left").alias("s_left"), F.col("t.left").alias("t_left"), equal.alias("equal")
+    large = sizes.where(F.col("ns") * F.col("nt") > PARTNERS * (F.col("ns") + F.col("nt"))).select("key", F.lit(True).alias("large"))
+    # A large group has over 4 * PARTNERS rows, so few keys are sent to all tasks and the rows stay where they are.
+    large = F.broadcast(large)
+    keys = F.array("key")
+    for n, rule in enumerate(rules):
+        others = [c for c in columns if c not in rule]
+        if len(others) > unequal:
+            finer = [F.xxhash64("key", F.lit(i), *map(column, others[i :: unequal + 1])) for i in range(unequal + 1)]
+            keys = F.when(F.col("large") & (F.col("rule") == n), F.array(*finer)).otherwise(keys)
+    s, t = (df.join(large, "key", "left").select("row", *columns, F.explode(keys).alias("key")).alias(a) for df, a in zip(sides, "st", strict=True))
+    alike = sum(((F.col(f"s.`{c}`") == F.col(f"t.`{c}`")).cast("int") for c in columns), F.lit(0))
+    met = s.join(t, (F.col("s.key") == F.col("t.key")) & (alike >= least)).select(F.col("s.row").alias("s"), F.col("t.row").alias("t")).distinct()
+
+    cells = [F.struct(F.lit(c).alias("name"), F.col(f"a.`{c}`").alias("source"), F.col(f"b.`{c}`").alias("target")) for c in columns]
+    fulfilled = [reduce(and_, [F.col(f"a.`{c}`") == F.col(f"b.`{c}`") for c in rule], _real(source, rule, "a.")) for rule in rules]
+    pairs = (
+        met.join(source.alias("a"), F.col("s") == F.col("a.row"))
+        .join(target.alias("b"), F.col("t") == F.col("b.row"))
+        .where(reduce(or_, fulfilled))
+        .select(
+            "s",
+            "t",
+            F.col("a.left").alias("s_left"),
+            F.col("b.left").alias("t_left"),
+            F.filter(F.array(*cells), lambda x: ~x["source"].eqNullSafe(x["target"])).alias("changes"),
+            *[F.col(f"{a}.`{c}`").alias(f"{side}_{c}") for c in keep for a, side in (("a", "source"), ("b", "target"))],
+        )
     )
-    return pairs.where(F.col("equal") >= least).distinct()
+    return pairs.withColumn("equal", F.lit(len(columns)) - F.size("changes")).where(F.col("equal") >= least)
 
 
 def best_first(links: DataFrame) -> DataFrame:
@@ -69,7 +92,7 @@ def best_first(links: DataFrame) -> DataFrame:
     """
     by_s, by_t = Window.partitionBy("s"), Window.partitionBy("t")
     first = lambda side, other: F.row_number().over(side.orderBy(F.desc("equal"), other)) == 1
-    links, formed = links.checkpoint(), None
+    links, formed = links.select("s", "t", "s_left", "t_left", "equal").checkpoint(), None
     while formed is None or not links.isEmpty():
         pairs = F.when(F.col("s_first") & F.col("t_first"), F.least("s_left", "t_left")).otherwise(0)
         done = (

@@ -45,21 +45,12 @@ def load_differences(source: DataFrame, target: DataFrame, folder: str) -> Diffe
     numbered.write.parquet(f"{folder}/rows")
     rows = spark.read.schema(numbered.schema).parquet(f"{folder}/rows")
     s, t = (rows.where(F.col("side") == side).drop("side") for side in ("source", "target"))
-    formed = best_first(candidate_links(s, t, CONTACT_COLUMNS, PAIRING_RULES, LEAST_EQUAL))
-
-    changes = F.array(
-        *[F.struct(F.lit(c).alias("name"), F.col(f"a.{c}").alias("source"), F.col(f"b.{c}").alias("target")) for c in CONTACT_COLUMNS]
-    )
-    pairs = (
-        formed.join(s.alias("a"), F.col("s") == F.col("a.row"))
-        .join(t.alias("b"), F.col("t") == F.col("b.row"))
-        .select(
-            F.col(f"a.{KEY}").alias("source_identifier"),
-            F.col(f"b.{KEY}").alias("target_identifier"),
-            F.col("equal").alias("equal_columns"),
-            F.filter(changes, lambda x: ~x["source"].eqNullSafe(x["target"])).alias("changes"),
-            F.col("pairs").alias("occurrences"),
-        )
+    found = candidate_links(s, t, CONTACT_COLUMNS, PAIRING_RULES, LEAST_EQUAL, keep=[KEY])
+    found.write.parquet(f"{folder}/links")
+    links = spark.read.schema(found.schema).parquet(f"{folder}/links")
+    formed = best_first(links)
+    pairs = links.drop("equal").join(formed, ["s", "t"]).select(
+        f"source_{KEY}", f"target_{KEY}", F.col("equal").alias("equal_columns"), "changes", F.col("pairs").alias("occurrences")
     )
     used = formed.select(F.explode(F.array("s", "t")).alias("row"), "pairs").groupBy("row").agg(F.sum("pairs").alias("used"))
     left = F.col("left") - F.coalesce("used", F.lit(0))

@@ -93,3 +93,17 @@ def test_causes(spark):
     ]
     df = spark.createDataFrame(cases, "s string, t string, want string")
     assert df.where(cause_of_change(F.col("s"), F.col("t")) != F.col("want")).collect() == []
+
+
+def test_rows_meet_by_short_hashes_not_by_values(spark):
+    """Long values are fetched for likely pairs only, so grouping doesn't move them once for every rule."""
+    columns = ["a", "b", "c"]
+    rows = [(i, 1, f"a{i}", f"b{i}", f"{i % 7}") for i in range(50)]
+    schema = "row long, left long, a string, b string, c string"
+    s = spark.createDataFrame(rows, schema)
+    t = spark.createDataFrame([(i, n, a, b, None) for i, n, a, b, _ in rows], schema)
+    found = candidate_links(s, t, columns, [["a"], ["b"]], 2, keep=["a"])
+    assert {(r.s, r.t, r.equal, r.source_a, r.target_a, *map(tuple, r.changes)) for r in found.collect()} == {
+        (i, i, 2, a, a, ("c", c, None)) for i, _, a, _, c in rows
+    }
+    assert "smallint) AS a#" in found._jdf.queryExecution().optimizedPlan().toString()
