@@ -7,6 +7,7 @@ casts that could throw, ``try_cast`` where text becomes a number).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import Column
@@ -53,6 +54,24 @@ def as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def pack_texts(texts: Sequence[Column]) -> Column:
+    """All ``texts`` as one text, for rows that are shuffled: it takes much less room than many short columns.
+
+    Packed texts are equal, or one is smaller, just as the texts are by code point, the first
+    first and NULL lowest. ``unpack_texts`` gives the texts back.
+    """
+    escaped = [F.replace(F.replace(c, F.lit("\x01"), F.lit("\x01\x02")), F.lit("\x00"), F.lit("\x01\x01")) for c in texts]
+    return F.concat_ws("\x00", *[F.coalesce(F.concat(F.lit("\x02"), c), F.lit("\x01")) for c in escaped])
+
+
+def unpack_texts(packed: Column, number: int) -> list[Column]:
+    """The texts, ``number`` in all, that ``pack_texts`` has packed."""
+    # Splitting would replace bytes that are no UTF-8; cutting leaves them as they are.
+    parts = [F.substring_index(F.substring_index(packed, "\x00", i + 1), "\x00", -1) for i in range(number)]
+    escaped = [F.when(part != "\x01", F.substring(part, 2, 2**31 - 1)) for part in parts]
+    return [F.replace(F.replace(c, F.lit("\x01\x01"), F.lit("\x00")), F.lit("\x01\x02"), F.lit("\x01")) for c in escaped]
+
+
 def trim_spaces(c: Column) -> Column:
     """Remove leading and trailing U+0020 only (tabs and no-break spaces stay)."""
     return F.trim(c)

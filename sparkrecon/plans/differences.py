@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrecon.functions.names import column
-from sparkrecon.functions.values import digits_only, trim_spaces
-from sparkrecon.operators.compare import repeat_rows, row_diff
+from sparkrecon.functions.values import digits_only, pack_texts, trim_spaces, unpack_texts
+from sparkrecon.operators.compare import align, repeat_rows, row_diff
 from sparkrecon.operators.pairing import best_first, candidate_links
 from sparkrecon.plans.contact_checks import KEY, compared_pair
 from sparkrecon.plans.layers import CONTACT_COLUMNS
@@ -37,10 +37,16 @@ class Differences:
 def load_differences(source: DataFrame, target: DataFrame, folder: str) -> Differences:
     """Pair the differing rows of feed and loaded layer; ``folder`` is new and takes the rows."""
     spark = source.sparkSession
-    differing = row_diff(source, target).details
+    pair = align(source, target, CONTACT_COLUMNS)
+    packed = [df.select(pack_texts([column(c) for c in CONTACT_COLUMNS]).alias("texts")) for df in (pair.source, pair.target)]
+    differing = row_diff(*packed).details
+    texts = unpack_texts(F.col("texts"), len(CONTACT_COLUMNS))
     # Row numbers follow the order of the values, so comparing numbers settles ties.
-    numbered = differing.orderBy(*map(column, CONTACT_COLUMNS)).select(
-        F.monotonically_increasing_id().alias("row"), F.col("surplus").alias("left"), "side", *map(column, CONTACT_COLUMNS)
+    numbered = differing.orderBy("texts").select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col("surplus").alias("left"),
+        "side",
+        *[text.alias(c) for text, c in zip(texts, CONTACT_COLUMNS, strict=True)],
     )
     numbered.write.parquet(f"{folder}/rows")
     rows = spark.read.schema(numbered.schema).parquet(f"{folder}/rows")

@@ -49,3 +49,16 @@ def test_long_quoted_fields_parse(spark):
     rows = {r["b"]: r["a"] for r in parsed.rows.collect()}
     assert rows == {"1": long, "2": '"' * 50_000}
     assert [r["line_no"] for r in parsed.malformed.collect()] == [4]
+
+
+def test_packed_texts_keep_values_and_their_order(spark):
+    # Made up for the test: control characters that also separate packed texts, and bytes that are no UTF-8.
+    parts = ["NULL", "''", "'\\u0000'", "'\\u0001'", "'\\u0001\\u0001\\u0002'", "'\\u0002'", "'a'", "'a\\u0000'", "'a b'", "'é😀'", "CAST(X'61FF00' AS string)"]
+    one = spark.sql(f"SELECT explode(array({', '.join(parts)})) AS v")
+    rows = one.selectExpr("v AS a").crossJoin(one.selectExpr("v AS b")).withColumn("packed", v.pack_texts([F.col("a"), F.col("b")]))
+    rows = rows.persist()
+    a, b = v.unpack_texts(F.col("packed"), 2)
+    assert rows.where(a.eqNullSafe(F.col("a")) & b.eqNullSafe(F.col("b"))).count() == len(parts) ** 2
+    as_bytes = lambda df: [tuple(r) for r in df.selectExpr("CAST(a AS binary)", "CAST(b AS binary)").collect()]
+    assert as_bytes(rows.orderBy("packed")) == as_bytes(rows.orderBy("a", "b"))
+    assert rows.select("packed").distinct().count() == len(parts) ** 2
