@@ -60,5 +60,10 @@ def numbered(df: DataFrame, order: list[str], job: str) -> DataFrame:
 
 
 def in_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python workers a few hundred at a time, as single ones can be very long."""
+    """Hand texts to Python workers a few hundred at a time, and fewer where they are long.
+
+    Tables are often in order of size; rows alone would let the longest texts meet in one batch,
+    of which the JVM and the worker hold several copies.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")

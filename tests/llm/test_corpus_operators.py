@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sparkrecon.llm import fingerprints, mixing, neardup, packing, pii, quality, repeats, suffixes, topk, warc
+from sparkrecon.llm.common import in_small_batches
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, target string"
 
@@ -168,6 +170,18 @@ def test_both_encoders_give_the_same_ids():
     assert encoder.encode("a word") == np.array(encoder.tokenizer.encode("a word").ids, "<u4").tobytes()
 
 
+def test_long_texts_come_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    in_small_batches(spark)
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("long "), 20_000).alias("text"))
+    found = texts.mapInArrow(measure, "rows long, size long").collect()
+    assert sum(r["rows"] for r in found) == 300
+    assert max(r["size"] for r in found) < 4_000_000
+
+
 def test_packing_takes_marks_and_long_runs(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # Made-up texts: a document mark inside a text, and a very long run of blanks.
